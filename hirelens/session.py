@@ -11,6 +11,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,3 +27,28 @@ def build_session(master: str | None = None, app_name: str = "hirelens", **conf:
     for k, v in {**DEFAULTS, **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (``mapInPandas``) call this; it zips the
+    package on the driver and hands it to ``addPyFile``, as ``--py-files``
+    would.  Clusters that install the package on every node can skip it.
+    """
+    import os
+    import shutil
+    import tempfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg = Path(__file__).resolve().parent
+    out = tempfile.mkdtemp(prefix="hirelens-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "hirelens"), "zip", pkg.parent, pkg.name)
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
