@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import WS_CHARS, squash, strip
+from hirelens.functions.text import WS_CHARS, let, squash, strip
 
 OTHER = "Other"
 
@@ -60,13 +60,12 @@ def match_text(title: Column, skills: Column) -> Column:
     joined = F.lower(F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(skills, F.lit(""))))
     folded = F.translate(joined, DASHES, "---")
     spaced = strip(F.regexp_replace(folded, f"[,;/|{WS_CHARS}]+", " "))
-    return F.when(F.length(spaced) >= 2, F.concat(F.lit(" "), spaced, F.lit(" ")))
+    return let(spaced, lambda t: F.when(F.length(t) >= 2, F.concat(F.lit(" "), t, F.lit(" "))))
 
 
 def title_text(title: Column) -> Column:
     """Lighter normalisation for title-only labelling: strip, lowercase, collapse spaces."""
-    t = F.lower(squash(title))
-    return F.when(F.length(t) >= 2, F.concat(F.lit(" "), t, F.lit(" ")))
+    return let(F.lower(squash(title)), lambda t: F.when(F.length(t) >= 2, F.concat(F.lit(" "), t, F.lit(" "))))
 
 
 def _any_keyword(text: Column, keywords: Sequence[str]) -> Column:
@@ -77,10 +76,14 @@ def _any_keyword(text: Column, keywords: Sequence[str]) -> Column:
 
 def label_of(text: Column, rules: Sequence[Rule], other: str = OTHER) -> Column:
     """First label, in rule order, having a keyword inside ``text``; null text gives ``other``."""
-    expr = F.when(text.isNull(), F.lit(other))
-    for r in rules:
-        expr = expr.when(_any_keyword(text, r.keywords), F.lit(r.label))
-    return expr.otherwise(F.lit(other))
+
+    def case(t: Column) -> Column:
+        expr = F.when(t.isNull(), F.lit(other))
+        for r in rules:
+            expr = expr.when(_any_keyword(t, r.keywords), F.lit(r.label))
+        return expr.otherwise(F.lit(other))
+
+    return let(text, case)
 
 
 def decisive_keyword(text: Column, label: Column, rules: Sequence[Rule]) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import WS, WS_CHARS, remove_ws
+from hirelens.functions.text import WS, WS_CHARS, let, remove_ws
 
 # Phrases that mark a salary text as "not stated" or "negotiable"; a text that
 # matches one of them is not believable even when it carries digits.
@@ -58,17 +58,20 @@ def amount_candidates(text: Column, years: tuple[int, int] = YEAR_RANGE) -> Colu
     """
     runs = F.regexp_extract_all(text, F.lit(f"[0-9][0-9{WS_CHARS}]*"), 0)
     nums = F.transform(runs, lambda r: F.regexp_replace(r, f"{WS}+", "").cast("double"))
-    big = F.filter(nums, lambda x: x >= 1000)
-    mid = F.filter(nums, lambda x: (x >= 100) & (x <= 999))
-    tier = F.when(F.size(big) > 0, big).otherwise(mid)
-    return F.filter(tier, lambda x: (x < years[0]) | (x > years[1]))
+
+    def tiered(n: Column) -> Column:
+        big = F.filter(n, lambda x: x >= 1000)
+        mid = F.filter(n, lambda x: (x >= 100) & (x <= 999))
+        return F.when(F.exists(n, lambda x: x >= 1000), big).otherwise(mid)
+
+    return let(nums, lambda n: F.filter(tiered(n), lambda x: (x < years[0]) | (x > years[1])))
 
 
 def amount_from_text(text: Column, years: tuple[int, int] = YEAR_RANGE) -> Column:
     """Mid-range of the amounts in a salary text, or null when it names none."""
-    nums = amount_candidates(text, years)
-    return F.when(F.size(nums) > 0, (F.array_min(nums) + F.array_max(nums)) / 2.0).otherwise(
-        F.lit(None).cast("double")
+    return let(
+        amount_candidates(text, years),
+        lambda a: F.when(F.size(a) > 0, (F.array_min(a) + F.array_max(a)) / 2.0).otherwise(F.lit(None).cast("double")),
     )
 
 
