@@ -27,14 +27,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The cluster's shared folder, as the session names it.
 
-    Jobs that cut lineage or keep stream state write below it, so the data
-    survives the loss of any executor.
+    Jobs that store results or keep stream state write below it, so the data
+    survives the loss of any executor.  It is the checkpoint folder
+    (``spark.checkpoint.dir``) when one is set, else the SQL warehouse folder.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    d = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return d.rstrip("/")
 
 
