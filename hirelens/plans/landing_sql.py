@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 QUEUE_DETAIL_LINKS_SQL = """WITH p AS (SELECT DISTINCT ON (seq) seq, body FROM payloads WHERE kind = 'listing'),
-ids AS (SELECT seq, list_distinct_ordered(regexp_extract_all(body, '/vacancy/([0-9]+)/', 1)) AS ids FROM p),
-links AS (SELECT 'https://job-portal.example/vacancy/' || ids[i] || '/' AS url, seq, CAST(i - 1 AS INTEGER) AS pos
-          FROM ids, range(1, len(ids) + 1) r(i)),
+ids AS (SELECT seq, regexp_extract_all(body, '/vacancy/([0-9]+)/', 1) AS ids FROM p),
+occ AS (SELECT seq, ids[i] AS id, i FROM ids, range(1, len(ids) + 1) r(i)),
+page_first AS (SELECT seq, id, min(i) AS i FROM occ GROUP BY seq, id),
+links AS (SELECT 'https://job-portal.example/vacancy/' || id || '/' AS url, seq,
+                 CAST(row_number() OVER (PARTITION BY seq ORDER BY i) - 1 AS INTEGER) AS pos FROM page_first),
 firsts AS (SELECT * FROM links QUALIFY row_number() OVER (PARTITION BY url ORDER BY seq, pos) = 1)
 SELECT url, seq, pos FROM firsts
 WHERE regexp_replace(url, '/$', '') NOT IN
