@@ -30,20 +30,12 @@ def translate_location(df: DataFrame, locations: DataFrame, col: str = "location
     return joined.withColumn(out, F.coalesce(F.col("_name"), F.col(col))).drop("raw", "_name")
 
 
-def analysis_rows(
-    board: DataFrame,
-    locations: DataFrame,
-    specialties: Sequence[str] = (),
-    lo: float | None = None,
-    hi: float | None = None,
-) -> DataFrame:
-    """Repair stored postings for analysis and apply one dashboard selection.
+def repaired_board(board: DataFrame, locations: DataFrame) -> DataFrame:
+    """Stored postings repaired for analysis, rows without a midpoint included.
 
     A stored midpoint is kept; a missing one is refilled from the bounds (no
-    fallback to text).  Specialty and location get their defaults, locations
-    are translated, rows without a midpoint are dropped, then the selection
-    (chosen specialties, inclusive salary range) applies; an empty choice
-    means all.
+    fallback to text).  Specialty and location get their defaults and
+    locations are translated.
     """
     lo_b, hi_b = coerce_bound(F.col("salary_min")), coerce_bound(F.col("salary_max"))
     df = board.withColumns({
@@ -52,7 +44,22 @@ def analysis_rows(
         "location": fld.clean_location(F.col("location")),
         "skills": F.coalesce(F.col("skills"), F.lit("")),
     })
-    df = translate_location(df, locations).filter(F.col("salary_mid").isNotNull())
+    return translate_location(df, locations)
+
+
+def analysis_rows(
+    board: DataFrame,
+    locations: DataFrame,
+    specialties: Sequence[str] = (),
+    lo: float | None = None,
+    hi: float | None = None,
+) -> DataFrame:
+    """Repaired postings with a midpoint, under one dashboard selection.
+
+    The selection is chosen specialties and an inclusive salary range; an
+    empty choice means all.
+    """
+    df = repaired_board(board, locations).filter(F.col("salary_mid").isNotNull())
     return filter_selection(df, specialties, lo, hi)
 
 

@@ -76,10 +76,21 @@ def with_published_at(df: DataFrame) -> DataFrame:
     return df.withColumn("published_at", fld.day_from_text(F.col("published_raw")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow input over every core before CPU-heavy stages.
+
+    Feeds arrive as a few files; when the input has fewer partitions than the
+    cluster has cores, the classifier would otherwise run on a handful of
+    tasks.  Inputs already split wider than the cluster pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def prepare(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Stages up to the cap: repair, check, clean, price, classify, date."""
     df = filter_valid_rows(with_repaired_url(conformed))
-    df = clean_dimensions(filter_has_salary(df))
+    df = spread(clean_dimensions(filter_has_salary(df)))
     df = with_skills(with_salary_mid(df))
     df = filter_it_only(classify_specialty(df, rules))
     return with_published_at(df)

@@ -30,5 +30,9 @@ def reuse(df: DataFrame) -> DataFrame:
     memory and disk and recomputed from lineage if blocks are lost.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Persist first so writing the checkpoint does not compute the stage a second time.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
