@@ -148,6 +148,13 @@ def specialty_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def skill_salary_premium(spark: SparkSession, tables_dir: str, min_postings: int = 1) -> DataFrame:
+    """How much postings naming a skill pay against postings that do not (ratio of medians)."""
+    from hirelens.operators.skills import premium
+
+    return premium(analysis_rows(spark, tables_dir), min_postings)
+
+
 def skills_by_specialty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.top_skills_per(analysis_rows(spark, tables_dir), "specialty").select("specialty", "skill", "count", "rank")
 

@@ -174,3 +174,12 @@ UNION ALL SELECT 'box_by_location', label, metric, value FROM box_l
 UNION ALL SELECT 'box_by_specialty', label, metric, value FROM box_s
   UNPIVOT (value FOR metric IN (min, q1, median, q3, max))
 UNION ALL SELECT 'top_skills', label, 'count', CAST(count AS DOUBLE) FROM sk"""
+
+SKILL_SALARY_PREMIUM_SQL = f"""WITH {ANALYSIS_CTE},
+p AS (SELECT url, salary_mid, list_distinct({_tokens('skills')}) AS toks FROM analysis),
+t AS (SELECT url, salary_mid, unnest(toks) AS skill FROM p),
+s AS (SELECT skill, count(*) AS postings, quantile_cont(salary_mid, 0.5) AS median_with FROM t GROUP BY skill),
+w AS (SELECT s.skill, s.postings, s.median_with,
+       (SELECT quantile_cont(p.salary_mid, 0.5) FROM p WHERE NOT list_contains(p.toks, s.skill)) AS median_without
+       FROM s)
+SELECT *, CASE WHEN median_without <> 0 THEN median_with / median_without END AS premium FROM w"""

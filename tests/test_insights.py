@@ -104,3 +104,26 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     for n in names:
         assert got[n] == pytest.approx(rank[idx[n]], abs=1e-8)
+
+
+def test_skill_premium_against_brute_force(spark):
+    from hirelens.operators.skills import premium
+
+    # made-up postings; 'sql' is held by every posting, so nothing is left without it
+    rows = [
+        ("u1", 100.0, "sql, python"), ("u2", 200.0, "sql, java"), ("u3", 200.0, "sql, python, rust"),
+        ("u4", 50.0, "sql"), ("u5", 400.0, "sql, java, python"), ("u6", 120.0, "sql, rust"),
+    ]
+    df = spark.createDataFrame(rows, "url string, salary_mid double, skills string")
+    got = {r["skill"]: r for r in premium(df).collect()}
+    sets = {u: {t.strip() for t in s.split(",")} for u, _, s in rows}
+    pay = {u: m for u, m, _ in rows}
+    for skill in {"sql", "python", "java", "rust"}:
+        with_ = [pay[u] for u in pay if skill in sets[u]]
+        without = [pay[u] for u in pay if skill not in sets[u]]
+        assert got[skill]["postings"] == len(with_)
+        assert got[skill]["median_with"] == pytest.approx(float(np.median(with_)))
+        if without:
+            assert got[skill]["median_without"] == pytest.approx(float(np.median(without)))
+        else:
+            assert got[skill]["median_without"] is None and got[skill]["premium"] is None

@@ -24,7 +24,7 @@ CASES = [
         "analysis_rows", "translate_location", "tokenize_skills", "trim_salary_outliers", "filter_domain",
         "summary_kpis", "top_locations", "median_by_top_location", "salary_box_by_location", "top_specialties",
         "top_specialties_by_median", "salary_box_by_specialty", "top_skills", "salary_by_source",
-        "specialty_by_location", "skills_by_specialty", "skill_pairs", "company_hiring_ranking", "salary_bands",
+        "specialty_by_location", "skill_salary_premium", "skills_by_specialty", "skill_pairs", "company_hiring_ranking", "salary_bands",
         "location_pay_index", "specialty_share_by_source", "monthly_specialty_salary", "dashboard_report",
     )
 ]
