@@ -127,3 +127,43 @@ def test_skill_premium_against_brute_force(spark):
             assert got[skill]["median_without"] == pytest.approx(float(np.median(without)))
         else:
             assert got[skill]["median_without"] is None and got[skill]["premium"] is None
+
+
+def _shingle_set(text: str) -> frozenset:
+    words = text.lower().split()
+    if len(words) < 3:
+        return frozenset([" ".join(words)])
+    return frozenset(" ".join(words[i:i + 3]) for i in range(len(words) - 2))
+
+
+def test_near_duplicates_against_brute_force(spark, sf0001):
+    rows = dashboard.analysis_rows(spark, sf0001).select("url", "title", "skills").collect()
+    sets = {r["url"]: _shingle_set(f"{r['title'] or ''} {r['skills']}") for r in rows}
+    urls = sorted(sets)
+    want = {}
+    for i, a in enumerate(urls):
+        for b in urls[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= 0.8:
+                want[(a, b)] = j
+    got = {(r["url_a"], r["url_b"]): r["similarity"] for r in insights.near_duplicate_postings(spark, sf0001).collect()}
+    for pair, sim in got.items():
+        assert pair in want and sim == pytest.approx(want[pair])
+    assert len(got) >= 0.95 * len(want)
+
+
+def test_near_duplicates_made_up_rows(spark):
+    from hirelens.operators.neardup import near_duplicates
+
+    # made-up postings: an exact copy pair, a near pair, an unrelated one and an empty text
+    texts = [
+        ("a", "senior python developer django postgres docker kubernetes"),
+        ("b", "senior python developer django postgres docker kubernetes"),
+        ("c", "senior python developer django postgres docker kubernetes aws"),
+        ("d", "accountant with excel"),
+        ("e", ""),
+    ]
+    df = spark.createDataFrame(texts, "url string, t string")
+    got = {(r["url_a"], r["url_b"]): round(r["similarity"], 4) for r in near_duplicates(df, F.col("t")).collect()}
+    # seven words give five shingles, eight give six: similarity 5 / 6
+    assert got == {("a", "b"): 1.0, ("a", "c"): round(5 / 6, 4), ("b", "c"): round(5 / 6, 4)}
