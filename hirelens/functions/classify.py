@@ -86,6 +86,22 @@ def label_of(text: Column, rules: Sequence[Rule], other: str = OTHER) -> Column:
     return let(text, case)
 
 
+def label_projection(text: Column, rules: Sequence[Rule], other: str = OTHER) -> Column:
+    """The same label as ``label_of``, as a code-generated chain of ``contains`` tests.
+
+    Faster inside a projection, but a filter on its result may be pushed below
+    that projection with ``text`` inlined into every test; use it only where
+    the label is filtered after a materialised stage, and ``label_of`` elsewhere.
+    """
+    expr = F.when(text.isNull(), F.lit(other))
+    for r in rules:
+        hit = F.lit(False)
+        for k in r.keywords:
+            hit = hit | text.contains(k)
+        expr = expr.when(hit, F.lit(r.label))
+    return expr.otherwise(F.lit(other))
+
+
 def decisive_keyword(text: Column, label: Column, rules: Sequence[Rule]) -> Column:
     """The first keyword of the winning rule, in list order, that occurs in ``text``."""
     by_label: dict[str, list[str]] = {}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
-from hirelens.functions.classify import OTHER, Rule, label_of, match_text
+from hirelens.functions.classify import OTHER, Rule, label_of, label_projection, match_text
 from hirelens.functions.salary import amount_from_text, has_salary, midpoint
 from hirelens.operators.dedup import keep_first
 
@@ -87,15 +87,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def prepare(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Stages up to the cap: repair, check, clean, price, classify, date."""
+def classify_rows(conformed: DataFrame, rules: Sequence[Rule], generated: bool = False) -> DataFrame:
+    """Stages up to the cap except the IT gate: repair, check, clean, price, classify, date.
+
+    With ``generated`` the label is a code-generated projection, about twice
+    as fast; the caller must then materialise the rows before filtering on
+    the label (see ``label_projection``).
+    """
     df = filter_valid_rows(with_repaired_url(conformed))
     df = spread(clean_dimensions(filter_has_salary(df)))
     df = with_skills(with_salary_mid(df))
-    df = filter_it_only(classify_specialty(df, rules))
+    if generated:
+        df = df.withColumn("_mt", match_text(F.col("title"), F.col("skills")))
+        df = df.withColumn("specialty", label_projection(F.col("_mt"), rules)).drop("_mt")
+    else:
+        df = classify_specialty(df, rules)
     return with_published_at(df)
 
 
+def prepare(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Stages up to the cap, lazily: the classified rows that pass the IT gate."""
+    return filter_it_only(classify_rows(conformed, rules))
+
+
 def salary_cap(df: DataFrame, col: str = "salary_mid", p: float = 0.995):
     """The exact ``p`` percentile of the non-null values, as a scalar subquery column.
 

@@ -36,3 +36,14 @@ def reuse(df: DataFrame) -> DataFrame:
         df.unpersist()
         return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def prepared_stage(conformed: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The classified merge rows, materialised once, IT postings only.
+
+    The classifier runs as generated code; the IT gate reads the materialised
+    rows, so it can never be pushed back into the classifier's projection.
+    """
+    from hirelens.operators import merge as mg
+
+    return mg.filter_it_only(reuse(mg.classify_rows(conformed, rules, generated=True)))

@@ -17,7 +17,7 @@ from hirelens.operators import merge as mg
 from hirelens.operators.conform import conform_one
 from hirelens.operators.dedup import keep_first
 from hirelens.operators.joins import maybe_broadcast
-from hirelens.plans.common import conformed_feeds, log, reuse, rules_from
+from hirelens.plans.common import conformed_feeds, log, prepared_stage, rules_from
 from hirelens.sources import sinks, tables
 
 ORDER = ["source_rank", "seq"]
@@ -107,7 +107,7 @@ def dedup_two_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings the merge produces, without writing them."""
     rules = rules_from(spark, tables_dir)
-    prepared = reuse(mg.prepare(conformed_feeds(spark, tables_dir), rules))
+    prepared = prepared_stage(conformed_feeds(spark, tables_dir), rules)
     return mg.finalize(mg.trim_salary_outliers(prepared))
 
 
@@ -121,7 +121,7 @@ def run_merge(spark: SparkSession, tables_dir: str, output_path: str, fmt: str =
     """
     rules = rules_from(spark, tables_dir)
     conformed = conformed_feeds(spark, tables_dir)
-    prepared = reuse(mg.prepare(conformed, rules))
+    prepared = prepared_stage(conformed, rules)
     postings = mg.finalize(mg.trim_salary_outliers(prepared))
     wrote = sinks.write_table(postings, output_path, fmt)
     counts = mg.stage_counts(conformed, prepared).orderBy("stage_no").collect()
@@ -142,7 +142,7 @@ def merge_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rules_from(spark, tables_dir)
     conformed = conformed_feeds(spark, tables_dir)
-    return mg.stage_counts(conformed, reuse(mg.prepare(conformed, rules)))
+    return mg.stage_counts(conformed, prepared_stage(conformed, rules))
 
 
 def best_paid_specialties_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

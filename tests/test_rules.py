@@ -172,3 +172,13 @@ def test_upsert_is_idempotent(spark):
     want = [("u1", "old"), ("u2", "new"), ("u3", "new")]
     assert sorted((r["link"], r["v"]) for r in once.collect()) == want
     assert sorted((r["link"], r["v"]) for r in twice.collect()) == want
+
+
+def test_generated_classifier_equals_lambda_form(spark, sf001, rules):
+    from hirelens.functions.classify import label_projection
+    from hirelens.operators.merge import with_skills
+    from hirelens.plans.common import conformed_feeds
+
+    df = with_skills(conformed_feeds(spark, sf001)).withColumn("_mt", match_text(F.col("title"), F.col("skills")))
+    diff = df.filter(label_of(F.col("_mt"), rules) != label_projection(F.col("_mt"), rules)).count()
+    assert diff == 0
