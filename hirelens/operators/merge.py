@@ -61,10 +61,17 @@ def with_skills(df: DataFrame) -> DataFrame:
     return df.withColumn("skills", fld.combine_skills(F.col("skills"), F.col("requirements_text")))
 
 
-def classify_specialty(df: DataFrame, rules: Sequence[Rule], title: str = "title", skills: str = "skills") -> DataFrame:
-    """Add ``specialty``: the first rule label matching title and skills."""
+def classify_specialty(
+    df: DataFrame, rules: Sequence[Rule], title: str = "title", skills: str = "skills", generated: bool = False
+) -> DataFrame:
+    """Add ``specialty``: the first rule label matching title and skills.
+
+    ``generated`` picks the code-generated form, for results that are only
+    projected (or materialised) before anything filters on the label.
+    """
+    label = label_projection if generated else label_of
     return df.withColumn("_mt", match_text(F.col(title), F.col(skills))).withColumn(
-        "specialty", label_of(F.col("_mt"), rules)
+        "specialty", label(F.col("_mt"), rules)
     ).drop("_mt")
 
 
@@ -97,12 +104,7 @@ def classify_rows(conformed: DataFrame, rules: Sequence[Rule], generated: bool =
     df = filter_valid_rows(with_repaired_url(conformed))
     df = spread(clean_dimensions(filter_has_salary(df)))
     df = with_skills(with_salary_mid(df))
-    if generated:
-        df = df.withColumn("_mt", match_text(F.col("title"), F.col("skills")))
-        df = df.withColumn("specialty", label_projection(F.col("_mt"), rules)).drop("_mt")
-    else:
-        df = classify_specialty(df, rules)
-    return with_published_at(df)
+    return with_published_at(classify_specialty(df, rules, generated=generated))
 
 
 def prepare(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:

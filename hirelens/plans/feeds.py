@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
 from hirelens.functions import salary as sal
-from hirelens.functions.classify import OTHER, decisive_keyword, label_of, match_text, title_text
+from hirelens.functions.classify import OTHER, decisive_keyword, label_of, label_projection, match_text, title_text
 from hirelens.functions.text import WS, squash
 from hirelens.operators import merge as mg
 from hirelens.operators.conform import conform_one
@@ -78,13 +78,14 @@ def normalize_match_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_specialty(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rules_from(spark, tables_dir)
     df = mg.with_skills(conformed_feeds(spark, tables_dir))
-    return mg.classify_specialty(df, rules).select("source", "seq", "specialty")
+    return mg.classify_specialty(df, rules, generated=True).select("source", "seq", "specialty")
 
 
 def classify_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rules_from(spark, tables_dir)
     df = conformed_feeds(spark, tables_dir)
-    return df.select("source", "seq", label_of(title_text(F.col("title")), rules).alias("specialty"))
+    df = df.withColumn("_tt", title_text(F.col("title")))
+    return df.select("source", "seq", label_projection(F.col("_tt"), rules).alias("specialty"))
 
 
 def dedup_feed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
