@@ -1,4 +1,7 @@
-"""The ten-row merge, worked by hand, under several partitionings."""
+"""The ten-row merge, worked by hand, under several partitionings.
+
+The postings, companies and links are made up for the test.
+"""
 
 from __future__ import annotations
 

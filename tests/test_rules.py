@@ -1,4 +1,7 @@
-"""Hand-worked cases for every cleaning, salary, classification and deduplication rule."""
+"""Hand-worked cases for every cleaning, salary, classification and deduplication rule.
+
+All titles, salary texts, links and companies here are made up for the tests.
+"""
 
 from __future__ import annotations
 
