@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", rank_type: str = "long") -> DataFrame:
     """Number the rows of ``df`` 1, 2, ... in ``order`` (which must be a total order).
 
-    The rows are range-partitioned and sorted by Spark; ``zipWithIndex``
-    then counts each sorted partition once and numbers rows from those
-    offsets, so no task holds more than its own partition.
+    Spark range-partitions and sorts the rows; each row's place inside its
+    sorted partition comes from ``monotonically_increasing_id``, and a table
+    of partition sizes (one row per partition, broadcast) gives each
+    partition's offset.  No task holds more than its own partition.
     """
-    spark = df.sparkSession
-    sorted_rdd = df.orderBy(*order).rdd.zipWithIndex()
-    field_type = T.LongType() if rank_type == "long" else T.IntegerType()
-    schema = T.StructType(df.schema.fields + [T.StructField(name, field_type, False)])
-    return spark.createDataFrame(sorted_rdd.map(lambda ri: (*ri[0], ri[1] + 1)), schema)
+    cols = df.columns
+    s = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    )
+    sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    ranked = s.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_row") + 1).cast(rank_type))
+    return ranked.select(*cols, name)
