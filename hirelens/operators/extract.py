@@ -24,6 +24,7 @@ from hirelens.functions import html as H
 from hirelens.functions.classify import OTHER, Rule, label_of, match_text
 from hirelens.functions.text import strip
 from hirelens.operators.dedup import keep_first
+from hirelens.operators.layout import spread
 from hirelens.session import ship_package
 
 NOT_SPECIFIED = "Not specified"
@@ -200,7 +201,7 @@ def _cards(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_cards(payloads: DataFrame) -> DataFrame:
     """The career site's feed: one row per vacancy card."""
     ship_package(payloads.sparkSession)
-    pages = _of_kind(payloads, kind="cards").select("seq", "body")
+    pages = spread(_of_kind(payloads, kind="cards").select("seq", "body"))
     rows = pages.mapInPandas(_cards, CARD_FIELDS)
     return keep_first(rows, ["link"], ["seq", "pos"])
 
@@ -249,7 +250,7 @@ def _fold_segments(title: Column, segments: Column) -> Column:
 def extract_anchors(payloads: DataFrame) -> DataFrame:
     """The aggregator's feed: one row per posting anchor."""
     ship_package(payloads.sparkSession)
-    pages = _of_kind(payloads, kind="anchors").select("seq", "body")
+    pages = spread(_of_kind(payloads, kind="anchors").select("seq", "body"))
     raw = pages.mapInPandas(_anchors, ANCHOR_FIELDS)
     guess = _fold_segments(F.col("title"), F.col("segments"))
     rows = raw.select(
@@ -302,7 +303,7 @@ def _whole_bound(c: Column) -> Column:
 def detail_rows(payloads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Detail-feed rows for every detail page that passes the IT gate, before keep-first."""
     ship_package(payloads.sparkSession)
-    pages = _of_kind(payloads, kind="detail").select("seq", "url", "body")
+    pages = spread(_of_kind(payloads, kind="detail").select("seq", "url", "body"))
     raw = pages.mapInPandas(_detail, DETAIL_FIELDS)
     has_skills = F.length(F.col("skills")) > 0
     gate_text = F.when(has_skills, F.col("skills")).otherwise(F.substring(F.col("description"), 1, 800))

@@ -17,6 +17,7 @@ from hirelens.functions import fields as fld
 from hirelens.functions.classify import OTHER, Rule, label_of, label_projection, match_text
 from hirelens.functions.salary import amount_from_text, has_salary, midpoint
 from hirelens.operators.dedup import keep_first
+from hirelens.operators.layout import spread
 
 POSTINGS_COLUMNS = (
     "source", "source_rank", "seq", "title", "company", "location", "salary_min", "salary_max",
@@ -83,17 +84,6 @@ def with_published_at(df: DataFrame) -> DataFrame:
     return df.withColumn("published_at", fld.day_from_text(F.col("published_raw")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over every core before CPU-heavy stages.
-
-    Feeds arrive as a few files; when the input has fewer partitions than the
-    cluster has cores, the classifier would otherwise run on a handful of
-    tasks.  Inputs already split wider than the cluster pass through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def classify_rows(conformed: DataFrame, rules: Sequence[Rule], generated: bool = False) -> DataFrame:
     """Stages up to the cap except the IT gate: repair, check, clean, price, classify, date.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,8 +14,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     Returns whether anything was written.  CSV is written headed, in plain
     UTF-8, with values left untrimmed.
     """
-    if df.isEmpty():
-        return False
+    # Persist so the emptiness check and the write compute each partition once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return False
+        _save(df, path, fmt, partition_by)
+        return True
+    finally:
+        df.unpersist()
+
+
+def _save(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -23,7 +34,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
          .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
     else:
         w.format(fmt).save(path)
-    return True
 
 
 def shared_dir(spark: SparkSession) -> str:
