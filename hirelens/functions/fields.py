@@ -88,17 +88,3 @@ def skill_tokens(skills: Column) -> Column:
         lambda t: (F.length(t) >= 3) & (F.length(t) <= 39) & ~t.isin(*SKILL_STOP_WORDS),
     )
 
-
-__all__ = [
-    "UNKNOWN",
-    "WS",
-    "clean_company",
-    "clean_location",
-    "clean_specialty",
-    "clean_title",
-    "combine_skills",
-    "day_from_text",
-    "is_valid_link_and_title",
-    "repair_url",
-    "skill_tokens",
-]
