@@ -286,7 +286,7 @@ def _detail(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out.append((
                 seq, url, title, d.text(" ") if d is not None else "", skills,
                 c.text() if c is not None else None, r.text() if r is not None else None,
-                s.text(" ").replace(" ", " ") if s is not None else None,
+                s.text(" ").replace("\u00a0", " ") if s is not None else None,
                 lo.attrs.get("content") if lo is not None else None,
                 hi.attrs.get("content") if hi is not None else None,
             ))

@@ -129,7 +129,7 @@ def detail(title, company, city, salary, lo, hi, skills, description):
 
 def test_detail_pages(spark, rules):
     p = payloads(spark, [
-        (1, "detail", "detail", "https://job-portal.example/vacancy/1/", detail("Python Developer", "Acme", "Москва,", "от 100 000 ₽", "100000.7", "junk", ["SQL", "Go"], "text")),
+        (1, "detail", "detail", "https://job-portal.example/vacancy/1/", detail("Python Developer", "Acme", "Москва,", "от 100\u00a0000 ₽", "100000.7", "junk", ["SQL", "Go"], "text")),
         (2, "detail", "detail", "https://job-portal.example/vacancy/2/", detail("Водитель", "B", "X", "", "1", "2", [], "drive")),
         (3, "detail", "detail", "https://job-portal.example/vacancy/3/", "<html><h1 class='vacancy-card__title'>  </h1>"),
         (4, "detail", "detail", "https://job-portal.example/vacancy/4/", "<div class='vacancy-card__title'>Backend engineer</div><div itemprop='description'>" + "x" * 900 + "</div>"),
