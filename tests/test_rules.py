@@ -15,7 +15,7 @@ from hirelens.operators.dedup import dedup_two_pass, upsert_last
 from hirelens.operators.merge import trim_salary_outliers
 from hirelens.sources import tables
 
-NBSP, NNBSP = " ", " "
+NBSP, NNBSP = "\u00a0", "\u202f"
 
 SALARY_TEXTS = [
     ("от 100 000 до 150 000 ₽", True, 125000.0),
