@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import NOT_WS, WS, is_blank, squash, strip
+from hirelens.functions.text import NOT_WS, is_blank, squash, strip
 
 UNKNOWN = "Unknown"
 
