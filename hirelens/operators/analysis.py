@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import fields as fld
 from hirelens.functions.salary import coerce_bound, midpoint
 from hirelens.operators.joins import lookup_dimension
+from hirelens.operators.ranking import global_rank
 
 TOP_GROUPS = 12
 TOP_SKILLS = 15
@@ -144,9 +145,7 @@ def filter_domain(df: DataFrame) -> DataFrame:
     spec = df.select("specialty").distinct()
     bounds = df.agg(F.min("salary_mid").alias("lo"), F.max("salary_mid").alias("hi"))
     out = spec.withColumns({"lo": bounds.select("lo").scalar(), "hi": bounds.select("hi").scalar()})
-    return out.withColumn("rank", F.row_number().over(Window.orderBy("specialty")).cast("int")).select(
-        "specialty", "rank", "lo", "hi"
-    )
+    return global_rank(out, [F.col("specialty").asc_nulls_last()], rank_type="int").select("specialty", "rank", "lo", "hi")
 
 
 def skill_tokens_long(df: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
