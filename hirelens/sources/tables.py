@@ -95,7 +95,7 @@ def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         .option("encoding", "UTF-8").csv(path)
     )
-    present = {c.lstrip("﻿"): c for c in raw.columns}
+    present = {c.lstrip("\ufeff"): c for c in raw.columns}
     cols = []
     for f in schema.fields:
         if f.name not in present:
