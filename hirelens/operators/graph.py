@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import maybe_broadcast
+from hirelens.sources.sinks import discard, stored
 
 CHECKPOINT_EVERY = 4
 
@@ -25,34 +26,57 @@ def _settle(df: DataFrame, rounds: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def shared_key_components(
-    nodes: DataFrame, key_sets: Sequence[Sequence[str]], label: str = "label", max_rounds: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph: ``(node, component)`` for every node of ``edges(src, dst)``.
+
+    ``component`` is the least node reachable.  Each round first hangs every
+    node's larger neighbours on the least node known to it, then does the same
+    among its smaller neighbours, which shortens long chains by more than half
+    at a time.  Rounds go on until the links no longer change.  Minima are
+    combined before the shuffle and the joins have one row per node on one
+    side, so a node with very many links is split by adaptive execution.
+    """
+    def lower(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("src") > F.col("dst")).distinct()
+
+    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    cur, before = stored(lower(both), "links"), None
+    while True:
+        state = tuple(cur.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+        if state == before or state[0] == 0:
+            return cur.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(
+                cur.select("dst", "dst").distinct())
+        before = state
+        both = cur.union(cur.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+        large = both.filter(F.col("dst") > F.col("src")).join(least, "src").select(
+            F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct()
+        root = large.groupBy("src").agg(F.min("dst").alias("_m"))
+        small = large.join(root, "src")
+        nxt = stored(lower(small.select("src", F.col("_m").alias("dst")).union(
+            small.select(F.col("dst").alias("src"), F.col("_m").alias("dst")))), "links")
+        discard(cur)
+        cur = nxt
+
+
+def shared_key_components(nodes: DataFrame, key_sets: Sequence[Sequence[str]], label: str = "label") -> DataFrame:
     """Connected components of rows linked by equal values of any key set.
 
-    ``nodes`` carries an orderable ``label`` per row (its own id); rows that
-    share all columns of one key set are linked.  Each round gives every row
-    the least label found in any of its groups; a group's least label is an
-    aggregate (combined map-side), so a key shared by a third of all rows
-    costs one partial row per task, not a pairwise join.  Rounds stop when no
-    label changes; the result has each row's component label in
-    ``component``.
+    ``nodes`` carries an orderable, unique ``label`` per row (its own id); rows
+    that share all columns of one key set are linked.  Every row is linked to
+    the least label of each of its groups, not to the group's other rows, so a
+    key shared by a third of all rows costs one link per row.  The result has
+    each row's least reachable label in ``component``.
     """
-    cur = _settle(nodes.withColumn("component", F.col(label)), 0)
-    for r in range(1, max_rounds + 1):
-        nxt = cur.withColumn("_prev", F.col("component"))
-        for keys in key_sets:
-            g = cur.groupBy(*keys).agg(F.min("component").alias("_g"))
-            nxt = nxt.join(g, list(keys), "left").withColumn(
-                "component", F.least(F.col("component"), F.coalesce(F.col("_g"), F.col("component")))
-            ).drop("_g")
-        nxt = _settle(nxt, r)
-        changed = nxt.filter(F.col("component") != F.col("_prev")).limit(1).count()
-        cur.unpersist()
-        cur = nxt.drop("_prev")
-        if changed == 0:
-            break
-    return cur
+    nodes = stored(nodes, "nodes")
+    links = None
+    for keys in key_sets:
+        g = nodes.groupBy(*keys).agg(F.min(label).alias("dst"))
+        part = nodes.join(g, list(keys)).select(F.col(label).alias("src"), "dst").filter("src <> dst")
+        links = part if links is None else links.union(part)
+    found = connected_components(links)
+    return nodes.join(found, nodes[label] == found["node"], "left").drop("node").withColumn(
+        "component", F.coalesce("component", label))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:

@@ -37,20 +37,36 @@ def _save(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) ->
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as the session names it.
+    """The cluster's shared folder, as ``spark.checkpoint.dir`` names it.
 
     Jobs that store results or keep stream state write below it, so the data
-    survives the loss of any executor.  It is the checkpoint folder
-    (``spark.checkpoint.dir``) when one is set, else the SQL warehouse folder.
+    survives the loss of any executor.
     """
-    d = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return d.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/hirelens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, computes the stage a single time, and
+    lets later steps read only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove a table that ``stored`` wrote in this run, once nothing reads it any more."""
+    spark = df.sparkSession
+    for file in df.inputFiles()[:1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(file).getParent()
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
