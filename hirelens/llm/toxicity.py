@@ -129,7 +129,7 @@ def train(
     lift = (in_pos / n_pos - usual) / F.sqrt(usual / n_pos)  # in standard deviations
     best = (
         texts.select("_positive", F.explode(features(None)("_text")).alias("feature"))
-        .groupBy("feature").agg(in_pos.alias("n"), lift.alias("lift")).filter((F.col("n") >= 2) & (F.col("lift") >= MIN_LIFT))
+        .groupBy("feature").agg(in_pos.alias("n"), lift.alias("lift")).filter((F.col("n") >= max(2, n_pos // 400)) & (F.col("lift") >= MIN_LIFT))
         .orderBy(F.desc("lift"), "feature").limit(max_features).collect()
     )
     column = {r["feature"]: k for k, r in enumerate(best)}
