@@ -21,8 +21,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens.session import ship_package
 from hirelens.sources.sinks import stored
@@ -31,7 +33,7 @@ LENGTH, GRAM = 100, 24
 SPAN = LENGTH - GRAM + 1  # grams in a string, and the most string starts in a run
 BASE = 0x9E3779B97F4A7C15
 #: Suffixes that one suffix array takes before the next anchors start another.
-ARRAY_SIZE = 400_000
+ARRAY_SIZE = 100_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -84,7 +86,33 @@ def find_runs(raw: bytes) -> tuple[np.ndarray, ...]:
     return start, last, anchor, text, leftmost != rightmost
 
 
-RUN_SCHEMA = "key long, anchor long, content long, doc long, start int, last int, copied boolean, periodic boolean"
+#: Places in a text travel as one number: start, then size.
+SIZE_BITS = 20
+RUN_SCHEMA = "key long, content long, doc long, place long, copied boolean, periodic boolean"
+
+
+def _place(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    return (start << SIZE_BITS) | (stop - start)
+
+
+def _ends(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    start = place >> SIZE_BITS
+    return start, start + (place & ((1 << SIZE_BITS) - 1))
+
+
+def _packed(docs: DataFrame, text_col: str) -> DataFrame:
+    """The documents with ``text_col`` as compressed UTF-8, which halves what a join by id has to move."""
+    schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == text_col else f for f in docs.schema])
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            arrays = batch.columns
+            arrays[at] = pa.array([compress((t or "").encode("utf-8", "surrogatepass")) for t in arrays[at].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    return docs.mapInArrow(run, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +128,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copied = _later(anchor, text, docs, start)
         key = np.where(copied, np.arange(len(docs)), anchor)  # copies need no company, so any task will do
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (key, anchor, text, docs, start.astype(np.int32), last.astype(np.int32), copied, periodic[order])],
-            names=["key", "anchor", "content", "doc", "start", "last", "copied", "periodic"])
+            [pa.array(c) for c in (key, text, docs, _place(start, last + LENGTH), copied, periodic[order])],
+            names=["key", "content", "doc", "place", "copied", "periodic"])
 
 
 def _later(anchor: np.ndarray, text: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -113,24 +141,23 @@ def _later(anchor: np.ndarray, text: np.ndarray, docs: np.ndarray, start: np.nda
     return (docs != docs[head]) | (start != start[head])
 
 
-MARK_SCHEMA = "doc long, start int, stop int, anchor long, open boolean"
+MARK_SCHEMA = "doc long, place long, anchor long, open boolean"
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs sorted by anchor, text and place: cuts for copies, and open runs where texts around an anchor differ or repeat themselves."""
     def judged(t: pa.Table) -> pa.RecordBatch:
-        anchor, text, docs, start, last, copied, periodic = (t.column(c).to_numpy() for c in t.column_names[1:])
+        anchor, text, docs, place, copied, periodic = (c.to_numpy() for c in t.columns)
         live = ~copied
         later = copied.copy()
-        later[live] = _later(anchor[live], text[live], docs[live], start[live])
+        later[live] = _later(anchor[live], text[live], docs[live], place[live])
         firsts = np.flatnonzero(~later)
         _, group, n = np.unique(anchor[firsts], return_inverse=True, return_counts=True)
         mixed = np.zeros(len(anchor), bool)
         mixed[firsts[(n[group] > 1) | periodic[firsts]]] = True
         keep = later | mixed
         return pa.RecordBatch.from_arrays(
-            [pa.array(c[keep]) for c in (docs, start, (last + LENGTH).astype(np.int32), anchor, mixed)],
-            names=["doc", "start", "stop", "anchor", "open"])
+            [pa.array(c[keep]) for c in (docs, place, anchor, mixed)], names=["doc", "place", "anchor", "open"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -162,15 +189,16 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, suffixes: np.ndarray, pl
         masks = np.array([((1 << 64) - 1) >> 8 * b << 8 * b if b < 8 else 0 for b in range(9)], np.uint64)
         return eights[suffixes + k].astype(np.uint64) & masks[beyond]
 
-    order = np.lexsort([word(k) for k in reversed(range(0, int(room.max()), 8))])
+    words = [word(k) for k in range(0, int(room.max()), 8)]
+    order = np.lexsort(words[::-1])
     at, room = suffixes[order], room[order]
-    most = np.minimum(room[1:], room[:-1])
-    common = np.zeros(len(most), np.int64)
-    going = np.arange(len(most))
-    for k in range(int(room.max())):
-        going = going[(common[going] == k) & (most[going] > k)]
-        going = going[text[at[going] + k] == text[at[going + 1] + k]]
-        common[going] += 1
+    common, same = np.zeros(len(order) - 1, np.int64), np.ones(len(order) - 1, bool)
+    for w in words:  # whole equal words, then the equal bytes of the first word that differs
+        w = w[order]
+        differ = w[1:] ^ w[:-1]
+        common[same] += sum((differ[same] < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(8))
+        same &= differ == 0
+    common = np.minimum(common, np.minimum(room[1:], room[:-1]))
     before = np.where(place[order], -1 - np.arange(len(order)), text[np.maximum(at - 1, 0)].astype(np.int64))
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
     stack: list[tuple[int, int]] = []  # common-prefix length and left end of the open intervals
@@ -184,13 +212,13 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, suffixes: np.ndarray, pl
             stack.append((length, left))
 
 
-CUT_SCHEMA = "doc long, start int, stop int"
+CUT_SCHEMA = "doc long, place long"
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts for all later occurrences of the maximal repeats among neighbourhoods sorted by anchor."""
     def cuts(t: pa.Table) -> pa.RecordBatch:
-        docs, first = t.column("doc").to_numpy(), t.column("start").to_numpy().astype(np.int64)
+        docs, first = t.column("doc").to_numpy(), t.column("start").to_numpy()
         pieces = t.column("bytes").to_pylist()
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         text = np.frombuffer(b"".join(pieces), np.uint8)
@@ -214,11 +242,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for length, members in maximal_repeats(text, (begin + sizes)[of], suffixes, inside == 0):
                 earliest = members[np.argmin(rank[members])]
                 later = members[(doc[members] != doc[earliest]) | (start[members] != start[earliest])]
-                out.append((doc[later], start[later], start[later] + length))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32))],
-            names=["doc", "start", "stop"])
+                out.append((doc[later], _place(start[later], start[later] + length)))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "place"])
 
     held, n = [], 0
     for batch in batches:
@@ -230,26 +256,30 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield cuts(pa.Table.from_batches(held))
                 held, n = [], 0
             held.append(piece := batch.slice(int(part[0]), len(part)))
-            n += int((piece.column(3).to_numpy() + 1).sum())
+            n += sum(len(b) - LENGTH + 1 for b in piece.column(3).to_pylist())
     if held:
         yield cuts(pa.Table.from_batches(held))
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of every open run, under its anchor."""
+    expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for doc, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            raw = (text or "").encode("utf-8", "surrogatepass")
-            rows += [(r["anchor"], doc, r["start"], r["stop"] - LENGTH - r["start"], raw[r["start"] : r["stop"]])
-                     for r in runs if r["stop"] <= len(raw)]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        for doc, packed, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            raw = expand(packed)
+            for r in runs:
+                start, stop = _ends(r["place"])
+                if stop <= len(raw):
+                    rows.append((r["anchor"], doc, start, raw[start:stop]))
+        columns = list(zip(*rows, strict=True)) or [[]] * 4
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "doc", "start", "more", "bytes"])
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "doc", "start", "bytes"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges ``(doc, start, stop)`` that together cover every later occurrence of a repeated string.
+    """Byte ranges ``(doc, place)``, start and size in one number, that together cover every later occurrence of a repeated string.
 
     A string of ``LENGTH`` bytes is repeated where it also starts in a document
     with a smaller id, or earlier in the same one.  Ranges may overlap.  Rows
@@ -260,12 +290,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     runs = texts.mapInArrow(_runs, RUN_SCHEMA)
     marks = stored(
-        runs.repartition("key").sortWithinPartitions("key", "anchor", "content", "doc", "start").mapInArrow(_mark, MARK_SCHEMA), "marks")
-    by_doc = marks.filter("open").groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "anchor")).alias("runs"))
-    near = texts.join(by_doc, "doc").select("doc", "text", "runs").mapInArrow(
-        _neighbourhoods, "anchor long, doc long, start int, more int, bytes binary")
+        runs.repartition("key").sortWithinPartitions("key", "content", "doc", "place").mapInArrow(_mark, MARK_SCHEMA), "marks")
+    by_doc = marks.filter("open").groupBy("doc").agg(F.collect_set(F.struct("place", "anchor")).alias("runs"))
+    near = _packed(texts, "text").join(by_doc, "doc").select("doc", "text", "runs").mapInArrow(
+        _neighbourhoods, "anchor long, doc long, start long, bytes binary")
     repeats = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, CUT_SCHEMA)
-    return marks.filter("not open").select("doc", "start", "stop").union(repeats)
+    return marks.filter("not open").select("doc", "place").union(repeats)
 
 
 def cut(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
@@ -284,15 +314,17 @@ def cut(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
 
 
 def _spans_by_document(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    spans = repeated_spans(docs, id_col, text_col).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
+    spans = repeated_spans(docs, id_col, text_col).groupBy("doc").agg(F.collect_list("place").alias("_spans"))
     return spans.withColumnRenamed("doc", "_doc")
 
 
 def _cut_batch(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, bytes, int, int]]:
-    """For each text its bytes, the bytes left, and the numbers of bytes and of runs cut."""
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        raw = (text or "").encode("utf-8", "surrogatepass")
-        yield raw, *cut(raw, [(s["start"], s["stop"]) for s in found or []])
+    """For each packed text its bytes, the bytes left, and the numbers of bytes and of runs cut."""
+    expand = zstandard.ZstdDecompressor().decompress
+    for packed, places in zip(texts.to_pylist(), spans, strict=True):
+        raw = expand(packed)
+        found = np.array(places.as_py() or [], np.int64)
+        yield raw, *cut(raw, list(zip(*(e.tolist() for e in _ends(found)), strict=True)))
 
 
 def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -301,7 +333,7 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and empty texts have nothing to remove.
     """
     spans = _spans_by_document(docs, id_col, text_col)
-    joined = docs.select(F.col(id_col), F.col(text_col).alias("_text")).join(spans, F.col(id_col) == F.col("_doc"), "left")
+    joined = _packed(docs.select(F.col(id_col), F.col(text_col).alias("_text")), "_text").join(spans, F.col(id_col) == F.col("_doc"), "left")
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,9 +364,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             arrays = batch.columns[:-1]
             kept = [k.decode("utf-8", "ignore") for _, k, _, _ in _cut_batch(arrays[at], batch.column(len(arrays)))]
-            arrays[at] = pa.array(kept, type=arrays[at].type)
+            arrays[at] = pa.array(kept, pa.string())
             if length_at is not None:
                 arrays[length_at] = pa.array(list(map(len, kept)), type=arrays[length_at].type)
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    return docs.join(spans, docs[id_col] == F.col("_doc"), "left").drop("_doc").mapInArrow(run, schema)
+    packed = _packed(docs, text_col)
+    return packed.join(spans, packed[id_col] == F.col("_doc"), "left").drop("_doc").mapInArrow(run, schema)

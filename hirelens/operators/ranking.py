@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.sources.sinks import stored
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", rank_type: str = "long") -> DataFrame:
     """Number the rows of ``df`` 1, 2, ... in ``order`` (which must be a total order).
@@ -14,14 +16,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", rank
     Spark range-partitions and sorts the rows; each row's place inside its
     sorted partition comes from ``monotonically_increasing_id``, and a table
     of partition sizes (one row per partition, broadcast) gives each
-    partition's offset.  No task holds more than its own partition.
+    partition's offset.  No task holds more than its own partition.  The
+    numbered rows are stored first, so that sizes and rows come from one sort.
     """
     cols = df.columns
-    s = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    )
+    place = F.monotonically_increasing_id()
+    s = stored(df.orderBy(*order).withColumn("_place", place), "ranked").select(
+        *cols, F.shiftright("_place", 33).alias("_pid"), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
     sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

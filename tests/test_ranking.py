@@ -19,3 +19,11 @@ def test_global_rank_across_partitions(spark):
     by_rank = sorted(got, key=lambda x: x[2])
     assert [r[2] for r in by_rank] == list(range(1, 5001))
     assert [(g, k) for g, k, _ in by_rank] == want
+
+
+def test_no_row_is_lost_when_columns_are_pruned(spark):
+    rows = spark.range(400_000).select(
+        F.concat(F.lit("company"), "id").alias("company"), F.pmod(F.hash("id"), F.lit(50)).alias("postings"), F.rand(1).alias("median"))
+    ranked = global_rank(rows, [F.col("postings").desc(), F.col("company").asc()]).select("company", "rank")
+    assert tuple(ranked.agg(F.count_distinct("company"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()) == (
+        400_000, 400_000, 1, 400_000)
