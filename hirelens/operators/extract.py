@@ -185,13 +185,13 @@ def _cards(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 meta = card.find("div", "vacancy-card__meta")
                 if meta is not None:
                     items = meta.find_all("span", "preserve-line") or meta.find_all("a")
-                    meta_info = " | ".join(x for x in (i.text() for i in items) if x.strip())
+                    meta_info = " | ".join(x for x in (i.text() for i in items) if x.strip()) or NOT_SPECIFIED
                 else:
                     meta_info = NOT_SPECIFIED
                 sk = card.find("div", "vacancy-card__skills")
                 skills = ", ".join(x for x in (i.text() for i in sk.find_all("span", "preserve-line")) if x.strip()) if sk else ""
                 out.append((
-                    seq, pos, (t.attrs.get("datetime") if t is not None else None) or NOT_SPECIFIED,
+                    seq, pos, t.attrs.get("datetime", NOT_SPECIFIED) if t is not None else NOT_SPECIFIED,
                     ca.text() if ca else NOT_SPECIFIED, title, sal.text() if sal else NOT_SPECIFIED,
                     skills, meta_info, link,
                 ))
@@ -214,19 +214,19 @@ def _anchors(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for seq, body in zip(batch["seq"], batch["body"]):
             root = H.parse(body)
-            pos = 0
+            pos = -1
             for a in root.find_all("a", attr=("href", None)):
                 if "/vakansii/" not in a.attrs["href"]:
                     continue
-                title = a.text()
-                if not title.strip():
+                title = "".join(a.texts()).strip()
+                if not title:
                     continue
+                pos += 1
                 div = a.ancestor("div")
                 if div is None:
                     continue
                 segs = [s.strip() for node in div.texts() for s in node.split("|")]
-                out.append((seq, pos, title.strip(), a.attrs["href"], segs))
-                pos += 1
+                out.append((seq, pos, title, a.attrs["href"], segs))
         yield pd.DataFrame(out, columns=["seq", "pos", "title", "href", "segments"])
 
 
@@ -325,7 +325,8 @@ def extract_detail(payloads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def unparsable(payloads: DataFrame) -> DataFrame:
     """Per source and kind, landed payloads whose body the extractor cannot read."""
     v = F.try_parse_json(F.col("body"))
-    xml_ok = F.from_xml(F.col("body"), RSS_SCHEMA, {"mode": "PERMISSIVE"}).isNotNull()
+    xml = F.from_xml(F.col("body"), f"{RSS_SCHEMA}, _corrupt_record STRING", {"mode": "PERMISSIVE"})
+    xml_ok = xml.isNotNull() & xml["_corrupt_record"].isNull()
     ok = (
         F.when(F.col("kind") == "rss", xml_ok & F.col("body").contains("<rss"))
         .when(F.col("kind") == "json", F.try_variant_get(v, "$", "array<variant>").isNotNull())

@@ -148,3 +148,19 @@ def test_listing_links_first_seen_order(spark):
     p = payloads(spark, [(1, "detail", "listing", "u", "/vacancy/7/ /vacancy/3/ /vacancy/7/ /vacancy/9")])
     got = [(r["url"], r["pos"]) for r in X.listing_links(p).orderBy("pos").collect()]
     assert got == [("https://job-portal.example/vacancy/7/", 0), ("https://job-portal.example/vacancy/3/", 1)]
+
+
+def test_unreadable_and_odd_pages(spark):
+    card = '<div class="vacancy-card"><time class="basic-date" datetime=""></time><div class="vacancy-card__meta"><a> </a></div></div>'
+    got = X.extract_cards(payloads(spark, [(1, "card", "cards", "u", "<![foo["), (2, "card", "cards", "u", card)])).collect()
+    assert [(r["seq"], r["date"], r["meta_info"]) for r in got] == [(2, "", "Not specified")]
+    anchors = '<a href="/vakansii/1">Lost</a><div><a href="/vakansii/2">Senior <b>Dev</b> a < b</a></div>'
+    got = X.extract_anchors(payloads(spark, [(1, "anchor", "anchors", "u", "<![foo["), (2, "anchor", "anchors", "u", anchors)])).collect()
+    assert [(r["pos"], r["title"]) for r in got] == [(1, "Senior Dev a < b")]
+
+
+def test_broken_rss_is_counted(spark):
+    good = "<rss><channel><item><title>A: b</title><link>l</link></item></channel></rss>"
+    bodies = ["<rss><channel><item>", "no xml", "", good]
+    r = X.unparsable(payloads(spark, [(i, "rss", "rss", "u", b) for i, b in enumerate(bodies)])).collect()[0]
+    assert (r["unparsable"], r["payloads"]) == (3, 4)
