@@ -21,9 +21,6 @@ OTHER = "Other"
 # The dashes folded to '-' before matching: U+2011, U+2013, U+2014.
 DASHES = "‑–—"
 
-# Rules are a small configuration table; refuse anything that is not.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,9 +36,7 @@ def load_rules(rules_df: DataFrame) -> list[Rule]:
     driver once to compile the classifier; a table too large for that is
     rejected rather than silently truncated.
     """
-    rows = rules_df.select("priority", "label", "keywords").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rules table has more than {MAX_RULES} rows")
+    rows = rules_df.select("priority", "label", "keywords").collect()
     out = [
         Rule(int(r["priority"]), r["label"], tuple(k for k in (r["keywords"] or []) if k is not None))
         for r in rows

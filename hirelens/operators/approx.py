@@ -4,26 +4,21 @@
   standard deviation of 0.4%, so 2% is five standard deviations;
 * quantiles: ``percentile_approx`` (Greenwald-Khanna), whose rank error is at
   most 1 / accuracy of the group size and which returns actual values;
-* heavy hitters: a Misra-Gries summary per task, merged by adding counters.
-  Each task keeps at most ``k`` counters, whatever its input; the merged
-  estimate of any token undercounts by at most N / (k + 1).
+* heavy hitters: ``approx_top_k``, a frequent-items sketch that tracks a bounded
+  number of values; its counts are off by at most 3.5 / tracked of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
 from hirelens.operators.analysis import ranked
-from hirelens.session import ship_package
 
 DISTINCT_RSD = 0.004
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_COUNTERS = 2_000
+TRACKED_VALUES = 10_000
 
 
 def approx_distinct(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
@@ -35,30 +30,7 @@ def approx_quartiles(df: DataFrame, key: str, col: str = "salary_mid") -> DataFr
     return q.select(key, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for b in batches:
-            for tok, n in b["token"].value_counts().items():
-                counters[tok] = counters.get(tok, 0) + int(n)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and
-                # drop those that reach zero: at most k counters remain.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        yield pd.DataFrame({"token": list(counters), "count": list(counters.values())})
-
-    return summarise
-
-
-def heavy_hitters(tokens: DataFrame, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Estimated counts of the frequent values of ``tokens.token``, from bounded per-task summaries."""
-    ship_package(tokens.sparkSession)
-    summaries = tokens.select("token").mapInPandas(_misra_gries(k), "token string, count long")
-    return summaries.groupBy("token").agg(F.sum("count").alias("count"))
-
-
-def approx_top_skills(df: DataFrame, n: int = 15, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def approx_top_skills(df: DataFrame, n: int = 15, tracked: int = TRACKED_VALUES) -> DataFrame:
     toks = df.select(F.explode(fld.skill_tokens(F.col("skills"))).alias("token"))
-    est = heavy_hitters(toks, k).withColumnRenamed("token", "skill")
-    return ranked(est, [F.col("count").desc(), F.col("skill").asc()], n)
+    top = toks.select(F.explode(F.call_function("approx_top_k", F.col("token"), F.lit(n), F.lit(tracked))).alias("t"))
+    return ranked(top.select(F.col("t.item").alias("skill"), "t.count"), [F.col("count").desc(), F.col("skill").asc()], n)

@@ -9,12 +9,12 @@ recomputed from the first round.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import maybe_broadcast
 from hirelens.sources.sinks import discard, stored
 
 CHECKPOINT_EVERY = 4
@@ -79,7 +79,7 @@ def shared_key_components(nodes: DataFrame, key_sets: Sequence[Sequence[str]], l
         "component", F.coalesce("component", label))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Stationary PageRank over a weighted undirected graph: (node, rank).
 
     ``nodes(node)`` lists every node; ``edges(a, b, w)`` lists each
@@ -98,11 +98,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     links = both.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
     links = _settle(links, 1)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has"))
-    base = nodes.select("node").distinct().join(maybe_broadcast(has_out), "node", "left").withColumn(
+    base = nodes.select("node").distinct().join(has_out, "node", "left").withColumn(
         "_has", F.coalesce("_has", F.lit(False))
     )
     ranks = _settle(base.withColumn("rank", F.lit(1.0 / n)), 1)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         dangling = ranks.agg(F.sum(F.when(~F.col("_has"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
         contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("_c")

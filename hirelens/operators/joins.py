@@ -1,24 +1,15 @@
-"""Lookups against dimension tables, broadcast only behind a size check."""
+"""Lookups against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
 
+def lookup_dimension(df: DataFrame, dim: DataFrame, key: Column, dim_key: str) -> DataFrame:
+    """Left join ``df`` to a dimension keyed uniquely by ``dim_key``; one output row per input row.
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged (a shuffle join)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup_dimension(df: DataFrame, dim: DataFrame, key: Column, dim_key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join ``df`` to a dimension keyed uniquely by ``dim_key``; one output row per input row."""
-    return df.join(maybe_broadcast(dim, max_rows), key == F.col(dim_key), "left")
+    Without a hint, so that Spark broadcasts the dimension by its size in
+    bytes and joins by shuffle beyond that.
+    """
+    return df.join(dim, key == F.col(dim_key), "left")

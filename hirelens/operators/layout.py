@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over every core before CPU-heavy stages.
+def spread(df: DataFrame, at_least: int | None = None) -> DataFrame:
+    """Deal a narrow input round-robin over ``at_least`` partitions before a CPU-heavy stage.
 
-    Tables often arrive as a few files; when the input has fewer partitions
-    than the cluster has cores, the heavy stage would otherwise run on a
-    handful of tasks.  Inputs already split wider than the cluster pass
-    through untouched, so at scale this adds no shuffle.
+    Tables often arrive as a few files, and the heavy stage would then run as
+    a handful of tasks.  An input with enough partitions passes through.  The
+    default is one partition per core; since a narrow input is shuffled whole,
+    pass 1 where its rows are large and the cluster is much wider than the table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    wanted = at_least or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

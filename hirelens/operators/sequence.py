@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import maybe_broadcast
 
 BUCKET_WIDTH = 100_000
 
@@ -31,7 +30,7 @@ def prior_max(df: DataFrame, order: str, value: str, out: str = "prior_max", wid
         "_in", F.max(value).over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
     )
     return (
-        inside.join(maybe_broadcast(before), "_b")
+        inside.join(before, "_b")
         .withColumn(out, F.greatest(F.col("_in"), F.col("_carry")))
         .drop("_b", "_in", "_carry")
     )

@@ -16,7 +16,6 @@ from hirelens.functions.text import WS, squash
 from hirelens.operators import merge as mg
 from hirelens.operators.conform import conform_one
 from hirelens.operators.dedup import keep_first
-from hirelens.operators.joins import maybe_broadcast
 from hirelens.plans.common import conformed_feeds, log, prepared_stage, rules_from
 from hirelens.sources import sinks, tables
 
@@ -228,7 +227,7 @@ def unreachable_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw locations the dictionary does not translate, per board."""
     df = mg.clean_dimensions(conformed_feeds(spark, tables_dir)).filter(F.col("location") != fld.UNKNOWN)
-    keys = maybe_broadcast(tables.read_locations(spark, tables_dir).select(F.col("raw").alias("location")).distinct())
+    keys = tables.read_locations(spark, tables_dir).select(F.col("raw").alias("location")).distinct()
     return df.join(keys, "location", "left_anti").groupBy("source", "location").agg(F.count(F.lit(1)).alias("rows"))
 
 

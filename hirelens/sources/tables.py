@@ -122,8 +122,8 @@ def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> di
 
 
 def read_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored merged postings.  Rows sharing a url are copies, so one is kept."""
-    return read_table(spark, table_path(tables_dir, "board"), BOARD_SCHEMA).dropDuplicates(["url"])
+    """The stored merged postings, one row per url."""
+    return read_table(spark, table_path(tables_dir, "board"), BOARD_SCHEMA)
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,15 +15,14 @@ from hirelens.operators.skills import pair_counts
 from hirelens.plans import dashboard, insights
 
 
-def test_heavy_hitters_error_bound(spark):
-    # a skewed made-up token stream: one token holds a third of all rows
-    toks = ["hot"] * 3000 + [f"t{i % 97}" for i in range(5000)] + [f"rare{i}" for i in range(1000)]
-    df = spark.createDataFrame([(t,) for t in toks], "token string").repartition(6)
-    est = {r["token"]: r["count"] for r in ap.heavy_hitters(df, k=50).collect()}
-    true = Counter(toks)
-    n = len(toks)
-    for tok, c in true.items():
-        assert c - n / 51 - 1e-9 <= est.get(tok, 0) <= c
+def test_top_skills_keep_both_error_bounds(spark):
+    counts = {f"skill{i}": 4000 // (i + 1) for i in range(1500)}
+    df = spark.createDataFrame(list(counts.items()), "s string, n int").select(
+        F.explode(F.array_repeat("s", F.col("n"))).alias("skills")).repartition(7)
+    got = {r["skill"]: r["count"] for r in ap.approx_top_skills(df).collect()}
+    total, fifteenth = sum(counts.values()), sorted(counts.values())[-15]
+    assert len(got) == 15 and all(abs(c - counts[s]) <= 0.001 * total for s, c in got.items())
+    assert all(s in got for s, c in counts.items() if c > fifteenth + 0.002 * total)
 
 
 def test_approx_top_skills_against_exact(spark, sf001):
@@ -167,3 +166,10 @@ def test_near_duplicates_made_up_rows(spark):
     got = {(r["url_a"], r["url_b"]): round(r["similarity"], 4) for r in near_duplicates(df, F.col("t")).collect()}
     # seven words give five shingles, eight give six: similarity 5 / 6
     assert got == {("a", "b"): 1.0, ("a", "c"): round(5 / 6, 4), ("b", "c"): round(5 / 6, 4)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(999).select((F.col("id") * 7919 % 1009).alias("src"), ((F.col("id") + 1) * 7919 % 1009).alias("dst"))
+    found = gr.connected_components(links)
+    assert found.count() == 1000 and [r[0] for r in found.select("component").distinct().collect()] == [0]
+    assert gr.connected_components(links.limit(0)).count() == 0
