@@ -87,7 +87,9 @@ def find_runs(raw: bytes) -> tuple[np.ndarray, ...]:
 
 
 #: Places in a text travel as one number: start, then size.
-SIZE_BITS = 20
+SIZE_BITS = 30
+#: Documents that a task unpacks at a time.
+ROWS = 1000
 RUN_SCHEMA = "key long, content long, doc long, place long, copied boolean, periodic boolean"
 
 
@@ -100,6 +102,23 @@ def _ends(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, start + (place & ((1 << SIZE_BITS) - 1))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
+def _merged(docs: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places of the same bytes without overlaps."""
+    order = np.lexsort((start, docs))
+    docs, start, stop = docs[order], start[order], stop[order]
+    nth = np.cumsum(np.concatenate([[0], docs[1:] != docs[:-1]])) << 40  # keeps documents apart on one line
+    reached = np.maximum.accumulate(nth + stop)
+    first = np.flatnonzero(np.concatenate([[True], (nth + start)[1:] > reached[:-1]]))
+    last = np.append(first[1:], len(docs)) - 1
+    return docs[first], _place(start[first], reached[last] - nth[last])
+
+
 def _packed(docs: DataFrame, text_col: str) -> DataFrame:
     """The documents with ``text_col`` as compressed UTF-8, which halves what a join by id has to move."""
     schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == text_col else f for f in docs.schema])
@@ -107,7 +126,7 @@ def _packed(docs: DataFrame, text_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in _parts(batches):
             arrays = batch.columns
             arrays[at] = pa.array([compress((t or "").encode("utf-8", "surrogatepass")) for t in arrays[at].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
@@ -117,7 +136,7 @@ def _packed(docs: DataFrame, text_col: str) -> DataFrame:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All runs of a batch; of runs with equal text only the earliest stays open, the others are copies already."""
-    for batch in batches:
+    for batch in _parts(batches):
         found = [find_runs((t or "").encode("utf-8", "surrogatepass")) for t in batch.column(1).to_pylist()]
         if not found:
             continue
@@ -189,15 +208,17 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, suffixes: np.ndarray, pl
         masks = np.array([((1 << 64) - 1) >> 8 * b << 8 * b if b < 8 else 0 for b in range(9)], np.uint64)
         return eights[suffixes + k].astype(np.uint64) & masks[beyond]
 
-    words = [word(k) for k in range(0, int(room.max()), 8)]
-    order = np.lexsort(words[::-1])
-    at, room = suffixes[order], room[order]
+    words = range(0, int(room.max()), 8)
+    order = np.arange(len(suffixes))
+    for k in reversed(words):  # one stable sort per word, so that only one word is held at a time
+        order = order[np.argsort(word(k)[order], kind="stable")]
     common, same = np.zeros(len(order) - 1, np.int64), np.ones(len(order) - 1, bool)
-    for w in words:  # whole equal words, then the equal bytes of the first word that differs
-        w = w[order]
+    for k in words:  # whole equal words, then the equal bytes of the first word that differs
+        w = word(k)[order]
         differ = w[1:] ^ w[:-1]
-        common[same] += sum((differ[same] < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(8))
+        common[same] += sum((differ[same] < np.uint64(1 << 8 * b)).astype(np.int64) for b in range(8))
         same &= differ == 0
+    at, room = suffixes[order], room[order]
     common = np.minimum(common, np.minimum(room[1:], room[:-1]))
     before = np.where(place[order], -1 - np.arange(len(order)), text[np.maximum(at - 1, 0)].astype(np.int64))
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
@@ -242,8 +263,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for length, members in maximal_repeats(text, (begin + sizes)[of], suffixes, inside == 0):
                 earliest = members[np.argmin(rank[members])]
                 later = members[(doc[members] != doc[earliest]) | (start[members] != start[earliest])]
-                out.append((doc[later], _place(start[later], start[later] + length)))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2
+                out.append((doc[later], start[later], start[later] + length))
+        found = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)]
+        columns = _merged(*found) if len(found[0]) else found * 2
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "place"])
 
     held, n = [], 0
@@ -264,7 +286,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of every open run, under its anchor."""
     expand = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
+    for batch in _parts(batches):
         rows = []
         for doc, packed, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             raw = expand(packed)
@@ -337,7 +359,7 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = [(len(raw), removed, runs, hashlib.sha256(kept).hexdigest())
                     for raw, kept, removed, runs in _cut_batch(batch.column(1), batch.column(2))]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
@@ -361,7 +383,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     length_at = docs.columns.index(length_col) if length_col else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             arrays = batch.columns[:-1]
             kept = [k.decode("utf-8", "ignore") for _, k, _, _ in _cut_batch(arrays[at], batch.column(len(arrays)))]
             arrays[at] = pa.array(kept, pa.string())
