@@ -11,7 +11,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirelens.functions.salary import coerce_bound, salary_text_from_bounds
 from hirelens.sources.tables import SOURCE_RANK, SOURCES
@@ -89,6 +88,8 @@ def conform(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def empty_conformed(spark) -> DataFrame:
-    schema = T.StructType.fromDDL(", ".join(f"{n} {t}" for n, t in CONFORMED_COLUMNS))
-    return spark.createDataFrame([], schema)
+def with_text_from_bounds(conformed: DataFrame) -> DataFrame:
+    """One conformed feed whose salary text is written from its bounds where no row of the feed has a text."""
+    has_text = conformed.agg(F.count("salary_text")).scalar() > 0
+    written = salary_text_from_bounds(F.col("salary_min"), F.col("salary_max"))
+    return conformed.withColumn("salary_text", F.when(has_text, F.col("salary_text")).otherwise(written))

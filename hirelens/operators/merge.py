@@ -18,6 +18,7 @@ from hirelens.functions.classify import OTHER, Rule, label_of, label_projection,
 from hirelens.functions.salary import amount_from_text, has_salary, midpoint
 from hirelens.operators.dedup import keep_first
 from hirelens.operators.layout import spread
+from hirelens.sources.tables import SOURCES
 
 POSTINGS_COLUMNS = (
     "source", "source_rank", "seq", "title", "company", "location", "salary_min", "salary_max",
@@ -125,42 +126,46 @@ def finalize(capped: DataFrame) -> DataFrame:
     return df.select(*POSTINGS_COLUMNS)
 
 
-def merge(conformed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Conformed feed rows to postings, lazily, in the stage order above."""
-    return finalize(trim_salary_outliers(prepare(conformed, rules)))
-
-
-def stage_counts(conformed: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Rows surviving each merge stage, from the conformed input and the prepared rows.
+def stage_counts_by_source(conformed: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Rows of each source left after each merge stage, from the conformed input and the prepared rows.
 
     Stages 2 and 3 are counted in the same pass over the input; stages 4 to 6
-    in one pass over the prepared rows.
+    in one pass over the prepared rows.  The cap and both duplicate stages
+    work over all sources together.  A source without rows has zeros.
     """
     valid = fld.is_valid_link_and_title(fld.repair_url(F.col("url")), F.col("title"))
     priced = has_salary(F.col("salary_min"), F.col("salary_max"), F.col("salary_text"))
-    first = conformed.agg(
+    first = conformed.groupBy("source").agg(
         F.count(F.lit(1)).alias("input"),
         F.count_if(valid).alias("valid_rows"),
         F.count_if(valid & priced).alias("has_salary"),
     )
-    cap = salary_cap(prepared)
-    under = F.col("salary_mid").isNull() | (F.col("salary_mid") <= cap)
-    second = prepared.agg(
+    under = F.col("salary_mid").isNull() | (F.col("salary_mid") <= salary_cap(prepared))
+    second = prepared.groupBy("source").agg(
         F.count(F.lit(1)).alias("it_only"),
         F.count_if(under).alias("under_cap"),
         F.count_if(under & F.col("salary_mid").isNotNull()).alias("has_midpoint"),
     )
-    capped = prepared.filter(under)
-    with_mid = capped.filter(F.col("salary_mid").isNotNull())
     order = ["source_rank", "seq"]
-    by_url = keep_first(with_mid, ["url"], order)
-    third = by_url.agg(F.count(F.lit(1)).alias("unique_url"))
-    fourth = keep_first(by_url, ["title", "company"], order).agg(F.count(F.lit(1)).alias("unique_title_company"))
-    parts = [first, second, third, fourth]
-    out = None
-    for agg in parts:
-        names = agg.columns
-        stack = ", ".join(f"{STAGES.index(n) + 1}, '{n}', `{n}`" for n in names)
-        rows = agg.selectExpr(f"stack({len(names)}, {stack}) as (stage_no, stage, rows)")
-        out = rows if out is None else out.unionByName(rows)
-    return out.select(F.col("stage_no").cast("int"), "stage", F.col("rows").cast("long"))
+    by_url = keep_first(prepared.filter(under & F.col("salary_mid").isNotNull()), ["url"], order)
+    third = by_url.groupBy("source").agg(F.count(F.lit(1)).alias("unique_url"))
+    by_title = keep_first(by_url, ["title", "company"], order)
+    fourth = by_title.groupBy("source").agg(F.count(F.lit(1)).alias("unique_title_company"))
+    spark = conformed.sparkSession
+    out = spark.createDataFrame([(s,) for s in SOURCES], "source string")
+    for counts in (first, second, third, fourth):
+        out = out.join(counts, "source", "left")
+    stages = F.array(*[
+        F.struct(
+            F.lit(i).alias("stage_no"), F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).alias("rows"),
+            F.coalesce(F.col(STAGES[max(i - 2, 0)]) - F.coalesce(F.col(s), F.lit(0)), F.lit(0)).alias("dropped"),
+        )
+        for i, s in enumerate(STAGES, 1)
+    ])
+    return out.select("source", F.inline(stages))
+
+
+def stage_counts(conformed: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Rows surviving each merge stage, all sources together."""
+    per_source = stage_counts_by_source(conformed, prepared)
+    return per_source.groupBy("stage_no", "stage").agg(F.sum("rows").alias("rows"))

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
+from hirelens.functions.classify import OTHER
 from hirelens.functions.salary import coerce_bound
 from hirelens.operators import analysis as an
+from hirelens.operators.merge import classify_specialty
 from hirelens.operators.ranking import global_rank
-from hirelens.sources import tables
+from hirelens.plans.common import reuse, rules_from
+from hirelens.sources import sinks, tables
 
 ANALYSIS_COLUMNS = (
     "url", "source", "title", "company", "location", "loc_en", "salary_min", "salary_max", "salary_mid",
@@ -192,9 +195,55 @@ def specialty_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("source")))
 
 
-def monthly_specialty_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = analysis_rows(spark, tables_dir)
+def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis rows with a valid publication date, and its ``month``."""
     p = F.col("published_at")
     day = F.when(p.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(p, "yyyy-MM-dd"))
-    df = df.withColumn("month", F.trunc(day, "month")).filter(F.col("month").isNotNull())
+    return analysis_rows(spark, tables_dir).withColumn("month", F.trunc(day, "month")).filter(F.col("month").isNotNull())
+
+
+def skill_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of postings that ask for each skill, and its change since the calendar month before.
+
+    A skill that vanished has one row with share 0.  The change is null where
+    the month before has no postings.
+    """
+    rows = _dated_rows(spark, tables_dir)
+    months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    skills = rows.select("month", F.explode(F.array_distinct(fld.skill_tokens(F.col("skills")))).alias("skill"))
+    counts = skills.groupBy("month", "skill").agg(F.count(F.lit(1)).alias("postings"))
+    next_month = F.add_months("month", 1).alias("month")
+    before = counts.select(next_month, "skill", F.col("postings").alias("postings_before"))
+    months = months.join(months.select(next_month, F.col("n").alias("n_before")), "month", "left")
+    both = counts.join(before, ["month", "skill"], "full").fillna(0, ["postings", "postings_before"]).join(months, "month")
+    share = F.col("postings") / F.col("n")
+    change = share - F.col("postings_before") / F.col("n_before")
+    return both.select("month", "skill", "postings", share.alias("share"), change.alias("change"))
+
+
+def relabel_board(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Relabel the stored board by the current specialty rules, and show what that changes per specialty.
+
+    The relabelled board, without the postings that no rule matches, is stored
+    as ``relabelled_board``.  Counts and medians cover the priced postings.
+    """
+    board = tables.read_board(spark, tables_dir)
+    labelled = classify_specialty(board.withColumnRenamed("specialty", "_old"), rules_from(spark, tables_dir), generated=True)
+    labelled = reuse(labelled.withColumnsRenamed({"specialty": "label", "_old": "specialty"}))
+    relabelled = labelled.filter(F.col("label") != OTHER).withColumn("specialty", F.col("label")).select(*board.columns)
+    sinks.write_table(relabelled, sinks.table_dir(spark, "relabelled_board", out_dir))
+    rows = an.analysis_rows(labelled, tables.read_locations(spark, tables_dir))
+    before = rows.groupBy("specialty").agg(
+        F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("specialty") == F.col("label")).alias("kept"),
+        F.median("salary_mid").alias("median_before"),
+    )
+    after = rows.groupBy(F.col("label").alias("specialty")).agg(
+        F.count(F.lit(1)).alias("rows_after"), F.median("salary_mid").alias("median_after")
+    )
+    both = before.join(after, "specialty", "full").fillna(0, ["rows_before", "rows_after", "kept"])
+    return both.select("specialty", "rows_before", "rows_after", "kept", "median_before", "median_after")
+
+
+def monthly_specialty_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    df = _dated_rows(spark, tables_dir)
     return df.groupBy("month", "specialty").agg(F.count(F.lit(1)).alias("rows"), F.median("salary_mid").alias("median"))

@@ -141,13 +141,27 @@ SPECIALTY_SHARE_BY_SOURCE_SQL = f"""WITH {ANALYSIS_CTE},
 g AS (SELECT source, specialty, count(*) AS rows FROM analysis GROUP BY ALL)
 SELECT source, specialty, rows, rows / sum(rows) OVER (PARTITION BY source) AS share FROM g"""
 
+DATED_CTE = """m AS (SELECT *, CASE WHEN regexp_matches(published_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                     THEN CAST(date_trunc('month', CAST(try_strptime(published_at, '%Y-%m-%d') AS DATE)) AS DATE) END AS month
+      FROM analysis)"""
+
 MONTHLY_SPECIALTY_SALARY_SQL = f"""WITH {ANALYSIS_CTE},
-m AS (SELECT *, CASE WHEN regexp_matches(published_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
-                     THEN date_trunc('month', CAST(try_strptime(published_at, '%Y-%m-%d') AS DATE)) END AS month
-      FROM analysis)
-SELECT CAST(month AS DATE) AS month, specialty, count(*) AS rows, quantile_cont(salary_mid, 0.5) AS median
+{DATED_CTE}
+SELECT month, specialty, count(*) AS rows, quantile_cont(salary_mid, 0.5) AS median
 FROM m WHERE month IS NOT NULL GROUP BY ALL"""
 
+SKILL_TRENDS_SQL = f"""WITH {ANALYSIS_CTE},
+{DATED_CTE},
+n AS (SELECT month, count(*) AS n FROM m WHERE month IS NOT NULL GROUP BY month),
+has AS (SELECT DISTINCT url, month, unnest({_tokens('skills')}) AS skill FROM m WHERE month IS NOT NULL),
+c AS (SELECT month, skill, count(*) AS postings FROM has GROUP BY ALL),
+cells AS (SELECT month, skill FROM c UNION SELECT CAST(month + INTERVAL 1 MONTH AS DATE), skill FROM c)
+SELECT cells.month, cells.skill, coalesce(c.postings, 0) AS postings, coalesce(c.postings, 0) / n.n AS share,
+       coalesce(c.postings, 0) / n.n - coalesce(b.postings, 0) / nb.n AS change
+FROM cells JOIN n USING (month) LEFT JOIN c ON c.month = cells.month AND c.skill = cells.skill
+LEFT JOIN c b ON b.month = cells.month - INTERVAL 1 MONTH AND b.skill = cells.skill
+LEFT JOIN n nb ON nb.month = cells.month - INTERVAL 1 MONTH"""
+
 DASHBOARD_REPORT_SQL = f"""WITH {ANALYSIS_CTE}, {TOKENS_CTE}, {_top('loc_en')}, {_top('specialty')},
 kpi AS (SELECT count(*) AS rows, quantile_cont(salary_mid, 0.5) AS median_salary,
                count(DISTINCT specialty) AS specialties, count(DISTINCT loc_en) AS locations FROM analysis),

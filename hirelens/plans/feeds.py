@@ -6,21 +6,30 @@ folder and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
 from hirelens.functions import salary as sal
-from hirelens.functions.classify import OTHER, decisive_keyword, label_of, label_projection, match_text, title_text
+from hirelens.functions.classify import OTHER, Rule, decisive_keyword, label_of, label_projection, match_text, title_text
 from hirelens.functions.text import WS, squash
 from hirelens.operators import merge as mg
-from hirelens.operators.conform import conform_one
+from hirelens.operators.conform import conform_one, with_text_from_bounds
 from hirelens.operators.dedup import keep_first
 from hirelens.plans.common import conformed_feeds, log, prepared_stage, rules_from
 from hirelens.sources import sinks, tables
 
 ORDER = ["source_rank", "seq"]
 
+# Columns of the postings as the dashboard reads them: no landing position.
+BOARD_COLUMNS = tuple(c for c in mg.POSTINGS_COLUMNS if c not in ORDER)
+
+# Legal forms that do not tell two employers apart.
+LEGAL_FORMS = ("ооо", "ао", "пао", "inc", "llc", "gmbh")
+
 
 def conform_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All feed rows in one schema, tagged with source and rank."""
@@ -111,18 +120,18 @@ def merged_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.finalize(mg.trim_salary_outliers(prepared))
 
 
-def run_merge(spark: SparkSession, tables_dir: str, output_path: str, fmt: str = "parquet") -> tuple[DataFrame, list]:
-    """Merge the feeds, replace the postings table at ``output_path`` and report stage counts.
+def merge_into(
+    conformed: DataFrame, rules: list[Rule], output_path: str, fmt: str = "parquet", columns: Sequence[str] = mg.POSTINGS_COLUMNS
+) -> tuple[DataFrame, list]:
+    """Merge conformed feeds, replace the postings table at ``output_path`` and report stage counts.
 
     The prepared rows (the costly classified stage) are materialised once and
     feed both the outlier cap and the deduplication.  Nothing is written when
     the result is empty.  Returns the written table (read back) and the
     per-stage counts.
     """
-    rules = rules_from(spark, tables_dir)
-    conformed = conformed_feeds(spark, tables_dir)
     prepared = prepared_stage(conformed, rules)
-    postings = mg.finalize(mg.trim_salary_outliers(prepared))
+    postings = mg.finalize(mg.trim_salary_outliers(prepared)).select(*columns)
     wrote = sinks.write_table(postings, output_path, fmt)
     counts = mg.stage_counts(conformed, prepared).orderBy("stage_no").collect()
     for r in counts:
@@ -130,13 +139,46 @@ def run_merge(spark: SparkSession, tables_dir: str, output_path: str, fmt: str =
     if not wrote:
         log.info("merge produced no rows; %s left unchanged", output_path)
         return postings.limit(0), counts
-    return spark.read.format(fmt).load(output_path), counts
+    return sinks.read_written(conformed.sparkSession, output_path, fmt, postings.schema), counts
 
 
-def merge_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the six feeds into a fresh postings table below the shared folder and return it."""
-    out, _ = run_merge(spark, tables_dir, sinks.fresh_dir(spark, "postings"))
-    return out
+def merge_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the six feeds, replace the stored ``postings`` table and return it."""
+    path = sinks.table_dir(spark, "postings", out_dir)
+    return merge_into(conformed_feeds(spark, tables_dir), rules_from(spark, tables_dir), path)[0]
+
+
+def merge_csv_feeds(spark: SparkSession, csv_dir: str, rules: list[Rule], output_path: str) -> DataFrame:
+    """Merge the headed CSV files ``{source}_feed.csv`` of ``csv_dir`` into a headed CSV of postings.
+
+    A missing, empty or unreadable file counts as no rows.
+    """
+    parts = [with_text_from_bounds(conform_one(df, s)) for s, df in tables.read_feeds(spark, csv_dir, "csv").items()]
+    postings, _ = merge_into(reduce(DataFrame.unionByName, parts), rules, output_path, "csv", BOARD_COLUMNS)
+    return postings.withColumn("skills", F.coalesce("skills", F.lit("")))
+
+
+def stage_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merge's stage counts split by board, and what each stage dropped."""
+    conformed = conformed_feeds(spark, tables_dir)
+    return mg.stage_counts_by_source(conformed, prepared_stage(conformed, rules_from(spark, tables_dir)))
+
+
+def employer_names(spark: SparkSession, tables_dir: str, legal_forms: Sequence[str] = LEGAL_FORMS) -> DataFrame:
+    """Every company spelling with the employer it belongs to.
+
+    Spellings that differ only in case, punctuation, spacing or legal form are
+    one employer, named by its most frequent spelling (ties: the lowest).  A
+    name made of legal forms or signs alone stands for itself.
+    """
+    per = mg.clean_dimensions(conformed_feeds(spark, tables_dir)).groupBy("company").agg(F.count(F.lit(1)).alias("rows"))
+    words = F.split(F.regexp_replace(F.lower("company"), r"[^\p{L}\p{Nd}]", " "), " ")
+    per = per.withColumn("_key", F.array_join(F.filter(words, lambda w: ~w.isin(*legal_forms)), ""))
+    per = per.withColumn("_alone", F.when(F.col("_key") == "", F.col("company")).otherwise(""))
+    groups = per.groupBy("_key", "_alone").agg(
+        F.min(F.struct((-F.col("rows")).alias("n"), "company"))["company"].alias("employer"), F.sum("rows").alias("employer_rows")
+    )
+    return per.join(groups, ["_key", "_alone"]).select("company", "employer", "rows", "employer_rows")
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

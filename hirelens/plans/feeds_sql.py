@@ -332,3 +332,29 @@ d AS (SELECT l.label, (SELECT list_filter(r.keywords, lambda k: contains(l.mt, k
 SELECT (SELECT min(priority) FROM specialty_rules r WHERE r.label = d.label) AS priority, label, keyword,
        count(*) AS rows
 FROM d GROUP BY label, keyword"""
+
+STAGE_COUNTS_BY_SOURCE_SQL = f"""WITH {POSTINGS_CTES},
+s AS (SELECT unnest(['rss', 'json', 'gov', 'detail', 'card', 'anchor']) AS source),
+c AS (
+  SELECT source, unnest([
+    (1, 'input', (SELECT count(*) FROM conformed t WHERE t.source = s.source)),
+    (2, 'valid_rows', (SELECT count(*) FROM valid t WHERE t.source = s.source)),
+    (3, 'has_salary', (SELECT count(*) FROM priced t WHERE t.source = s.source)),
+    (4, 'it_only', (SELECT count(*) FROM prepared t WHERE t.source = s.source)),
+    (5, 'under_cap', (SELECT count(*) FROM capped t WHERE t.source = s.source)),
+    (6, 'has_midpoint', (SELECT count(*) FROM capped t WHERE t.source = s.source AND salary_mid IS NOT NULL)),
+    (7, 'unique_url', (SELECT count(*) FROM by_url t WHERE t.source = s.source)),
+    (8, 'unique_title_company', (SELECT count(*) FROM postings t WHERE t.source = s.source))]) AS r
+  FROM s)
+SELECT source, r[1] AS stage_no, r[2] AS stage, r[3] AS rows,
+       coalesce(lag(r[3]) OVER (PARTITION BY source ORDER BY r[1]) - r[3], 0) AS dropped
+FROM c"""
+
+EMPLOYER_NAMES_SQL = f"""WITH {CONFORMED_CTE},
+c AS (SELECT {_company('company')} AS company, count(*) AS rows FROM conformed GROUP BY 1),
+w AS (SELECT *, list_filter(regexp_split_to_array(lower(company), '[^\\p{{L}}\\p{{Nd}}]+'),
+                            lambda x: x NOT IN ('ооо', 'ао', 'пао', 'inc', 'llc', 'gmbh')) AS words FROM c),
+k AS (SELECT *, CASE WHEN array_to_string(words, '') = '' THEN '=' || company ELSE array_to_string(words, '') END AS k FROM w)
+SELECT company, first_value(company) OVER (PARTITION BY k ORDER BY rows DESC, company) AS employer, rows,
+       sum(rows) OVER (PARTITION BY k) AS employer_rows
+FROM k"""

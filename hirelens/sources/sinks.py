@@ -6,6 +6,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
@@ -31,11 +32,24 @@ def _save(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None) ->
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
         (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(path))
+         .option("ignoreTrailingWhiteSpace", False).option("escape", '"').option("quoteAll", True).csv(path))
     else:
         w.format(fmt).save(path)
 
 
+def read_written(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """The table that ``write_table`` wrote, with the types it had.  CSV has no empty text: it comes back as null."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.format(fmt).load(path)
+
+
+def table_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Where a job keeps table ``name``: below ``out_dir``, else below the shared folder; each run replaces it there."""
+    return f"{(out_dir or shared_dir(spark) + '/hirelens/tables').rstrip('/')}/{name}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as ``spark.checkpoint.dir`` names it.
 

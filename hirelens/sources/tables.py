@@ -9,6 +9,8 @@ matter.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,23 +83,44 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         raise
 
 
-# Tokens a pandas CSV reader would take for missing values.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "-NaN", "-nan", "#N/A")
+# CSV fields that stand for a missing value, as pandas reads them.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "-NaN", "-nan", "<NA>", "N/A", "n/a",
+    "NA", "NULL", "null", "NaN", "nan", "None",
+)
+
+# Rows of one file are numbered below this many; the next file in name order starts above.
+FILE_STRIDE = 1 << 33
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed UTF-8 CSV (an optional BOM is fine) by header name, then cast.
+    """Read a headed UTF-8 CSV (an optional BOM is fine) by header name in any case, then cast.
 
     Quoted fields may hold commas and newlines.  Null-like tokens become null,
     and a number column that does not parse becomes null rather than failing.
+    Without a ``seq`` column, rows are numbered by their place in the file, and
+    the files of a folder follow each other by name.  A file that has none of
+    the expected columns counts as no rows.
     """
     raw = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         .option("encoding", "UTF-8").csv(path)
     )
-    present = {c.lstrip("\ufeff"): c for c in raw.columns}
+    present = {c.lstrip("\ufeff").strip('"').lower(): c for c in raw.columns}
+    if not any(f.name in present for f in schema.fields):
+        return spark.createDataFrame([], schema)
     cols = []
+    if "seq" in schema.names and "seq" not in present:
+        names = sorted({f.rsplit("/", 1)[-1] for f in raw.inputFiles()})
+        files = spark.createDataFrame(list(enumerate(map(unquote, names))), "_file_no long, _file string")
+        # A file with quoted line breaks is read whole by one task, so the generated ids rise in file order.
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit(FILE_STRIDE - 1))
+        raw = raw.select("*", F.col("_metadata.file_name").alias("_file"), place.alias("_place")).join(files, "_file")
+        raw = raw.withColumn("seq", F.col("_file_no") * F.lit(FILE_STRIDE) + F.col("_place"))
+        cols.append(F.col("seq"))
     for f in schema.fields:
+        if f.name == "seq" and cols:
+            continue
         if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
@@ -107,7 +130,7 @@ def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             cols.append(c.alias(f.name))
         else:
             cols.append(F.trim(c).try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*cols).select(*schema.names)
 
 
 def read_feed(spark: SparkSession, tables_dir: str, source: str, fmt: str = "parquet") -> DataFrame:

@@ -16,7 +16,7 @@ CASES = [
         "stage_counts", "best_paid_specialties_from_feeds", "cross_source_duplicates",
         "salary_coverage_by_source", "unclassified_titles", "invalid_rows_quarantine", "salary_text_quarantine",
         "unmapped_locations", "reposted_postings", "daily_postings", "postings_changes", "unreachable_keywords",
-        "decisive_keywords",
+        "decisive_keywords", "stage_counts_by_source", "employer_names",
     )
 ] + [
     (dashboard, dashboard_sql, n)
@@ -25,7 +25,7 @@ CASES = [
         "summary_kpis", "top_locations", "median_by_top_location", "salary_box_by_location", "top_specialties",
         "top_specialties_by_median", "salary_box_by_specialty", "top_skills", "salary_by_source",
         "specialty_by_location", "skill_salary_premium", "skills_by_specialty", "skill_pairs", "company_hiring_ranking", "salary_bands",
-        "location_pay_index", "specialty_share_by_source", "monthly_specialty_salary", "dashboard_report",
+        "location_pay_index", "specialty_share_by_source", "monthly_specialty_salary", "dashboard_report", "skill_trends",
     )
 ]
 
