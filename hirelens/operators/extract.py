@@ -261,7 +261,7 @@ def extract_anchors(payloads: DataFrame) -> DataFrame:
 
 
 DETAIL_FIELDS = (
-    "seq long, link string, title string, description string, skills string, company string, region string, "
+    "seq long, fetched string, link string, title string, description string, skills string, company string, region string, "
     "salary_text string, min_raw string, max_raw string"
 )
 
@@ -269,7 +269,7 @@ DETAIL_FIELDS = (
 def _detail(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in pages:
         out = []
-        for seq, url, body in zip(batch["seq"], batch["url"], batch["body"]):
+        for seq, fetched, url, body in zip(batch["seq"], batch["fetched"], batch["url"], batch["body"]):
             root = H.parse(body)
             t = H.first_of(root, [("h1", "vacancy-card__title", None), (None, "vacancy-card__title", None)])
             title = t.text() if t is not None else ""
@@ -284,7 +284,7 @@ def _detail(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lo = base.find("meta", attr=("itemprop", "minValue")) if base is not None else None
             hi = base.find("meta", attr=("itemprop", "maxValue")) if base is not None else None
             out.append((
-                seq, url, title, d.text(" ") if d is not None else "", skills,
+                seq, fetched, url, title, d.text(" ") if d is not None else "", skills,
                 c.text() if c is not None else None, r.text() if r is not None else None,
                 s.text(" ").replace("\u00a0", " ") if s is not None else None,
                 lo.attrs.get("content") if lo is not None else None,
@@ -300,21 +300,29 @@ def _whole_bound(c: Column) -> Column:
     return F.coalesce(F.when(num.isNotNull(), F.when(num < 0, F.ceil(num)).otherwise(F.floor(num)).cast("double")), F.lit(0.0))
 
 
-def detail_rows(payloads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Detail-feed rows for every detail page that passes the IT gate, before keep-first."""
+def detail_rows(payloads: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
+    """Detail-feed rows, with ``fetched_at``, for every detail page that passes the IT gate, before keep-first.
+
+    Without rules there is no gate.
+    """
     ship_package(payloads.sparkSession)
-    pages = spread(_of_kind(payloads, kind="detail").select("seq", "url", "body"))
+    # The fetch time crosses to Python and back as whole microseconds, free of time zones.
+    fetched = F.unix_micros("fetched_at").cast("string").alias("fetched")
+    pages = spread(_of_kind(payloads, kind="detail").select("seq", fetched, "url", "body"))
     raw = pages.mapInPandas(_detail, DETAIL_FIELDS)
     has_skills = F.length(F.col("skills")) > 0
     gate_text = F.when(has_skills, F.col("skills")).otherwise(F.substring(F.col("description"), 1, 800))
-    rows = raw.withColumn("_mt", match_text(F.col("title"), gate_text))
-    rows = rows.filter(label_of(F.col("_mt"), rules) != OTHER)
+    rows = raw
+    if rules is not None:
+        rows = raw.withColumn("_mt", match_text(F.col("title"), gate_text))
+        rows = rows.filter(label_of(F.col("_mt"), rules) != OTHER)
     return rows.select(
         "seq", "title", _text_or(F.col("company"), NOT_SPECIFIED).alias("company"),
         _whole_bound(F.col("min_raw")).alias("salary_min"), _whole_bound(F.col("max_raw")).alias("salary_max"),
         _text_or(F.col("region"), "Russia").alias("region"),
         F.when(has_skills, F.col("skills")).otherwise(F.substring(F.col("description"), 1, 500)).alias("skills_req"),
         "link", _text_or(F.col("salary_text"), NOT_SPECIFIED).alias("salary_text"),
+        F.timestamp_micros(F.col("fetched").cast("long")).alias("fetched_at"),
     )
 
 
@@ -322,6 +330,18 @@ def extract_detail(payloads: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return keep_first(detail_rows(payloads, rules), ["link"], ["seq"])
 
 
+def extract_feeds(payloads: DataFrame, rules: Sequence[Rule]) -> dict[str, DataFrame]:
+    """Every board's feed rows, each with the (seq, pos) it comes from."""
+    return {
+        "rss": extract_rss(payloads),
+        "json": extract_json(payloads),
+        "gov": extract_gov(payloads, rules),
+        "detail": extract_detail(payloads, rules).withColumn("pos", F.lit(0)),
+        "card": extract_cards(payloads),
+        "anchor": extract_anchors(payloads),
+    }
+
+
 def unparsable(payloads: DataFrame) -> DataFrame:
     """Per source and kind, landed payloads whose body the extractor cannot read."""
     v = F.try_parse_json(F.col("body"))

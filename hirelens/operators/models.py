@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT_FEATURES = 1 << 16
+GROUP_FEATURES = 1 << 12
 TOKEN_PATTERN = r"[^\p{L}\p{N}+#]+"
 
 
@@ -34,9 +35,8 @@ def fit_salary_model(priced: DataFrame) -> PipelineModel:
     df = priced.withColumn("_text", F.concat_ws(" ", "title", "skills")).withColumn("_y", F.log1p("salary_mid"))
     stages = _text_stages("_text") + [
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
-        StringIndexer(inputCols=["loc_en", "specialty"], outputCols=["_loc_i", "_spec_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_loc_i", "_spec_i"], outputCols=["_loc_v", "_spec_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_tfidf", "_loc_v", "_spec_v"], outputCol="_x"),
+        FeatureHasher(inputCols=["loc_en", "specialty"], outputCol="_groups", numFeatures=GROUP_FEATURES),
+        VectorAssembler(inputCols=["_tfidf", "_groups"], outputCol="_x"),
         LinearRegression(featuresCol="_x", labelCol="_y", predictionCol="_log_pred", regParam=0.1, elasticNetParam=0.0, maxIter=50),
     ]
     return Pipeline(stages=stages).fit(df)
