@@ -32,13 +32,6 @@ def coerce_bound(c: Column) -> Column:
     return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
 
 
-def coerce_bound_text(c: Column) -> Column:
-    """A bound given as text: a plain decimal number becomes a double, junk null."""
-    s = F.trim(c)
-    ok = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.when(ok, s.try_cast("double"))
-
-
 def midpoint(lo: Column, hi: Column) -> Column:
     """Mean of two positive bounds, else the one positive bound, else null."""
     return (

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+from hirelens.plans import feeds
+from hirelens.plans.common import rules_from
 from hirelens.sources import sinks, tables
 
 
@@ -39,3 +41,31 @@ def test_write_table_csv_round_trip_and_empty(spark, scratch):
     assert back[0]["title"] == " padded " and back[0]["skills"] == "a, b"
     assert not sinks.write_table(df.limit(0), os.path.join(scratch, "nothing"))
     assert not os.path.exists(os.path.join(scratch, "nothing"))
+
+
+def test_scraper_csv_is_read_by_its_headers_in_file_order(spark, scratch):
+    path = os.path.join(scratch, "detail_feed.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\ufeffCompany,Title,Salary_Min,Link\n")
+        f.writelines(f'"Co ""{i}""", padded {i},{i}000,https://j.example/{i}\n' for i in (5, 3, 9))
+    rows = sorted(tables.read_feed(spark, scratch, "detail", fmt="csv").collect(), key=lambda r: r["seq"])
+    assert [(r["company"], r["title"], r["salary_min"], r["region"]) for r in rows] == [
+        (f'Co "{i}"', f" padded {i}", i * 1000.0, None) for i in (5, 3, 9)
+    ]
+
+
+def test_empty_and_foreign_csv_files_count_as_no_rows(spark, scratch):
+    for name, text in (("rss", ""), ("card", "a;b\n1;2\n")):
+        with open(os.path.join(scratch, f"{name}_feed.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+        assert tables.read_feed(spark, scratch, name, fmt="csv").count() == 0
+
+
+def test_csv_merge_equals_the_merge_of_stored_feeds(spark, sf0001, scratch):
+    for source, feed in tables.read_feeds(spark, sf0001).items():
+        rows = feed.orderBy("seq").drop("seq")
+        sinks.write_table(rows.toDF(*[c.title() for c in rows.columns]), f"{scratch}/{source}_feed.csv", "csv")
+    got = feeds.merge_csv_feeds(spark, scratch, rules_from(spark, sf0001), f"{scratch}/postings.csv")
+    want = feeds.merged_postings(spark, sf0001)
+    columns = ["url", "title", "salary_mid", "skills", "specialty", "published_at"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
