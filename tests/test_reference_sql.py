@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.plans import dashboard, dashboard_sql, feeds, feeds_sql
+from hirelens.plans import dashboard, dashboard_sql, feeds, feeds_sql, landing, landing_sql, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,7 +27,10 @@ CASES = [
         "specialty_by_location", "skill_salary_premium", "skills_by_specialty", "skill_pairs", "company_hiring_ranking", "salary_bands",
         "location_pay_index", "specialty_share_by_source", "monthly_specialty_salary", "dashboard_report", "skill_trends",
     )
-]
+] + [
+    (landing, landing_sql, n)
+    for n in ("queue_detail_links", "upsert_detail_batch", "link_fetch_history", "payload_quality")
+] + [(streams, landing_sql, n) for n in ("stream_daily_fetch_counts", "stream_late_arrivals")]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
