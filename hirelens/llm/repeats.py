@@ -11,6 +11,12 @@ so suffixes only have to be sorted together with those that share this anchor.
     yields its common-prefix intervals; an interval whose members are preceded
     by different bytes is a maximal repeat, given with all its occurrences.
 3.  All occurrences but the earliest are cut from the documents.
+
+No anchor gathers its texts in one task: where they already differ within a
+batch they are dealt by text, and only one row goes to the anchor's own task.
+An anchor with more than ``CROWD`` open runs, as a common passage has where its
+neighbours differ everywhere, is split further: each of its strings is compared
+under its own hash.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +41,8 @@ SPAN = LENGTH - GRAM + 1  # grams in a string, and the most string starts in a r
 BASE = 0x9E3779B97F4A7C15
 #: Suffixes that one suffix array takes before the next anchors start another.
 ARRAY_SIZE = 100_000
+#: Open runs around one anchor that still share a suffix array.
+CROWD = 20_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -90,7 +99,7 @@ def find_runs(raw: bytes) -> tuple[np.ndarray, ...]:
 SIZE_BITS = 30
 #: Documents that a task unpacks at a time.
 ROWS = 1000
-RUN_SCHEMA = "key long, content long, doc long, place long, copied boolean, periodic boolean"
+RUN_SCHEMA = "key long, content long, doc long, place long, copied boolean, periodic boolean, split boolean"
 
 
 def _place(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -135,7 +144,12 @@ def _packed(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of a batch; of runs with equal text only the earliest stays open, the others are copies already."""
+    """All runs of a batch; of runs with equal text only the earliest stays open, the others are copies already.
+
+    Where texts around an anchor differ, they are split: ``key`` is the text and
+    ``content`` the anchor.  The first of them also goes under its anchor, marked
+    periodic, so that runs of other batches there stay open.
+    """
     for batch in _parts(batches):
         found = [find_runs((t or "").encode("utf-8", "surrogatepass")) for t in batch.column(1).to_pylist()]
         if not found:
@@ -145,10 +159,17 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((start, docs, text, anchor))
         docs, start, last, anchor, text = docs[order], start[order], last[order], anchor.view(np.int64)[order], text.view(np.int64)[order]
         copied = _later(anchor, text, docs, start)
-        key = np.where(copied, np.arange(len(docs)), anchor)  # copies need no company, so any task will do
+        _, first, group = np.unique(anchor, return_index=True, return_inverse=True)
+        differ = np.bincount(group[~copied], minlength=len(first)) > 1
+        split = differ[group] & ~copied
+        key = np.where(copied, np.arange(len(docs)), np.where(split, text, anchor))  # copies need no company, so any task will do
+        content = np.where(split, anchor, text)
+        columns = key, content, docs, _place(start, last + LENGTH), copied, periodic[order], split
+        sent = first[differ]
+        extra = anchor[sent], text[sent], docs[sent], columns[3][sent], copied[sent], np.ones(len(sent), bool), np.zeros(len(sent), bool)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (key, text, docs, _place(start, last + LENGTH), copied, periodic[order])],
-            names=["key", "content", "doc", "place", "copied", "periodic"])
+            [pa.array(np.concatenate(c)) for c in zip(columns, extra, strict=True)],
+            names=["key", "content", "doc", "place", "copied", "periodic", "split"])
 
 
 def _later(anchor: np.ndarray, text: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -164,16 +185,19 @@ MARK_SCHEMA = "doc long, place long, anchor long, open boolean"
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs sorted by anchor, text and place: cuts for copies, and open runs where texts around an anchor differ or repeat themselves."""
+    """From runs sorted by key, content and place: cuts for copies, and open runs where texts around an anchor differ or repeat themselves."""
     def judged(t: pa.Table) -> pa.RecordBatch:
-        anchor, text, docs, place, copied, periodic = (c.to_numpy() for c in t.columns)
+        key, content, docs, place, copied, periodic, split = (c.to_numpy() for c in t.columns)
         live = ~copied
         later = copied.copy()
-        later[live] = _later(anchor[live], text[live], docs[live], place[live])
-        firsts = np.flatnonzero(~later)
-        _, group, n = np.unique(anchor[firsts], return_inverse=True, return_counts=True)
-        mixed = np.zeros(len(anchor), bool)
-        mixed[firsts[(n[group] > 1) | periodic[firsts]]] = True
+        later[live] = _later(key[live], content[live], docs[live], place[live])
+        _, group = np.unique(key, return_inverse=True)
+        texts, repeating = np.bincount(group[~later]), np.bincount(group[live & periodic])
+        several = np.zeros(group.max() + 1, bool)
+        several[: len(texts)] = texts > 1
+        several[: len(repeating)] |= repeating > 0
+        mixed = ~later & (several[group] | split)
+        anchor = np.where(split, content, key)
         keep = later | mixed
         return pa.RecordBatch.from_arrays(
             [pa.array(c[keep]) for c in (docs, place, anchor, mixed)], names=["doc", "place", "anchor", "open"])
@@ -234,12 +258,19 @@ def maximal_repeats(text: np.ndarray, ends: np.ndarray, suffixes: np.ndarray, pl
 
 
 CUT_SCHEMA = "doc long, place long"
+#: ``bytes`` is null for a single string, of which ``anchor`` is the hash; ``copied`` places are cut as they are.
+NEAR_SCHEMA = "anchor long, doc long, place long, bytes binary, copied boolean"
+
+
+def _cuts(docs: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    columns = _merged(docs, start, stop) if len(docs) else (np.zeros(0, np.int64),) * 2
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "place"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts for all later occurrences of the maximal repeats among neighbourhoods sorted by anchor."""
+    """Cuts for all later occurrences of the maximal repeats among neighbourhoods, and of single strings, sorted by anchor and place."""
     def cuts(t: pa.Table) -> pa.RecordBatch:
-        docs, first = t.column("doc").to_numpy(), t.column("start").to_numpy()
+        docs, first = t.column("doc").to_numpy(), _ends(t.column("place").to_numpy())[0]
         pieces = t.column("bytes").to_pylist()
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         text = np.frombuffer(b"".join(pieces), np.uint8)
@@ -264,12 +295,21 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 earliest = members[np.argmin(rank[members])]
                 later = members[(doc[members] != doc[earliest]) | (start[members] != start[earliest])]
                 out.append((doc[later], start[later], start[later] + length))
-        found = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)]
-        columns = _merged(*found) if len(found[0]) else found * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "place"])
+        return _cuts(*(np.concatenate(c) for c in zip(*out, strict=True))) if out else _cuts(*[np.zeros(0, np.int64)] * 3)
 
     held, n = [], 0
+    head = [np.zeros(0, np.int64)] * 3  # the earliest place of the last string, which may go on in the next batch
     for batch in batches:
+        single = batch.column(3).is_null()
+        strings, batch = batch.filter(single), batch.filter(pc.invert(single))
+        if strings.num_rows:
+            key, docs, place, _, copied = (c.to_numpy(zero_copy_only=False) for c in strings.columns)
+            yield _cuts(docs[copied], *_ends(place[copied]))
+            key, docs, start = (np.concatenate(c) for c in zip(head, (key[~copied], docs[~copied], _ends(place[~copied])[0]), strict=True))
+            later = _later(key, key, docs, start)
+            yield _cuts(docs[later], start[later], start[later] + LENGTH)
+            at = np.searchsorted(key, key[-1:])
+            head = [key[at], docs[at], start[at]]
         if not batch.num_rows:
             continue
         keys = batch.column(0).to_numpy()
@@ -283,21 +323,54 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield cuts(pa.Table.from_batches(held))
 
 
+def _strings(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Every string of the runs ``(doc, start, text)`` under its hash; those with an earlier equal among them are copies already."""
+    sizes = [len(text) - LENGTH + 1 for _, _, text in rows]
+    docs = np.repeat(np.array([doc for doc, _, _ in rows], np.int64), sizes)
+    start = np.concatenate([np.arange(at, at + n) for (_, at, _), n in zip(rows, sizes, strict=True)])
+    hashes = []
+    for (_, _, text), n in zip(rows, sizes, strict=True):
+        sums, down = _sums(np.frombuffer(text, np.uint8))
+        hashes.append(_mix((sums[LENGTH - 7 :] - sums[: -(LENGTH - 7)]) * down[:n]).view(np.int64))
+    key = np.concatenate(hashes)
+    order = np.lexsort((start, docs, key))
+    key, docs, start = key[order], docs[order], start[order]
+    later = _later(key, key, docs, start)
+    cut_docs, cut_place = _merged(docs[later], start[later], start[later] + LENGTH) if later.any() else (docs[:0], start[:0])
+    columns = (
+        np.concatenate([key[~later], np.arange(len(cut_docs))]), np.concatenate([docs[~later], cut_docs]),
+        np.concatenate([_place(start, start + LENGTH)[~later], cut_place]),
+    )
+    copied = np.arange(len(columns[0])) >= len(columns[0]) - len(cut_docs)
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, columns), pa.nulls(len(copied), pa.binary()), pa.array(copied)], names=["anchor", "doc", "place", "bytes", "copied"])
+
+
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of every open run, under its anchor."""
+    """The text of every open run under its anchor, or string by string where the run has none."""
     expand = zstandard.ZstdDecompressor().decompress
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()]
     for batch in _parts(batches):
-        rows = []
+        rows, crowded, n = [], [], 0
         for doc, packed, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             raw = expand(packed)
             for r in runs:
                 start, stop = _ends(r["place"])
-                if stop <= len(raw):
-                    rows.append((r["anchor"], doc, start, raw[start:stop]))
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                if stop > len(raw):
+                    continue
+                if r["anchor"] is not None:
+                    rows.append((r["anchor"], doc, r["place"], raw[start:stop], False))
+                    continue
+                crowded.append((doc, start, raw[start:stop]))
+                n += stop - start
+                if n >= 10 * ARRAY_SIZE:
+                    yield _strings(crowded)
+                    crowded, n = [], 0
+        if crowded:
+            yield _strings(crowded)
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "doc", "start", "bytes"])
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "doc", "place", "bytes", "copied"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -313,10 +386,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = texts.mapInArrow(_runs, RUN_SCHEMA)
     marks = stored(
         runs.repartition("key").sortWithinPartitions("key", "content", "doc", "place").mapInArrow(_mark, MARK_SCHEMA), "marks")
-    by_doc = marks.filter("open").groupBy("doc").agg(F.collect_set(F.struct("place", "anchor")).alias("runs"))
-    near = _packed(texts, "text").join(by_doc, "doc").select("doc", "text", "runs").mapInArrow(
-        _neighbourhoods, "anchor long, doc long, start long, bytes binary")
-    repeats = near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, CUT_SCHEMA)
+    runs = marks.filter("open").select("doc", "place", "anchor")
+    crowded = stored(runs.groupBy("anchor").count().filter(F.col("count") > CROWD).select(F.col("anchor").alias("crowded")), "crowded-anchors")
+    runs = runs.join(crowded, F.col("anchor") == F.col("crowded"), "left").withColumn("anchor", F.when(F.isnull("crowded"), F.col("anchor")))
+    by_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("place", "anchor")).alias("runs"))
+    near = _packed(texts, "text").join(by_doc, "doc").select("doc", "text", "runs").mapInArrow(_neighbourhoods, NEAR_SCHEMA)
+    repeats = near.repartition("anchor").sortWithinPartitions("anchor", "doc", "place").mapInArrow(_repeats, CUT_SCHEMA)
     return marks.filter("not open").select("doc", "place").union(repeats)
 
 

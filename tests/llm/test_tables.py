@@ -79,8 +79,9 @@ def brute_cut(rows):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_repeats_equal_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "crowd"), [(1, repeats.CROWD), (2, repeats.CROWD), (3, 0), (4, 5)])
+def test_repeats_equal_brute_force(spark, monkeypatch, seed, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(seed)
 
     def noise(n):
