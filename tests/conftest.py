@@ -40,6 +40,15 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip("there are no odd tables")
+    return str(folder)
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="hirelens-test-")

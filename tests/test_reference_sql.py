@@ -39,6 +39,12 @@ def test_matches_reference_sql(spark, sf001, module, sql_module, name):
     assert_same(df, duck(sf001), getattr(sql_module, f"{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
+def test_matches_reference_sql_on_odd_tables(spark, odd, module, sql_module, name):
+    df = getattr(module, name)(spark, odd)
+    assert_same(df, duck(odd), getattr(sql_module, f"{name.upper()}_SQL"))
+
+
 def test_merge_matches_reference_sql(spark, sf001):
     df = feeds.merged_postings(spark, sf001)
     assert_same(df, duck(sf001), feeds_sql.MERGE_POSTINGS_SQL)
