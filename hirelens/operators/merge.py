@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
@@ -112,18 +112,49 @@ def salary_cap(df: DataFrame, col: str = "salary_mid", p: float = 0.995):
     return df.agg(F.percentile(F.col(col), F.lit(p))).scalar()
 
 
-def trim_salary_outliers(df: DataFrame, col: str = "salary_mid", p: float = 0.995) -> DataFrame:
-    """Drop rows above the global ``p`` percentile; rows without a value stay."""
-    cap = salary_cap(df, col, p)
+def trim_salary_outliers(df: DataFrame, col: str = "salary_mid", p: float = 0.995, cap: Column | None = None) -> DataFrame:
+    """Drop rows above the global ``p`` percentile, or above a given ``cap``; rows without a value stay."""
+    cap = salary_cap(df, col, p) if cap is None else cap
     return df.filter(F.col(col).isNull() | (F.col(col) <= cap))
 
 
-def finalize(capped: DataFrame) -> DataFrame:
-    """Require a midpoint, deduplicate twice, and project the postings columns."""
-    df = capped.filter(F.col("salary_mid").isNotNull())
-    order = ["source_rank", "seq"]
-    df = keep_first(keep_first(df, ["url"], order), ["title", "company"], order)
-    return df.select(*POSTINGS_COLUMNS)
+class StageLog:
+    """Counts rows at the merge stages while the merge runs, without a pass of its own.
+
+    Tasks that run again after an executor is lost may be counted twice, so
+    the counts are for the log; ``stage_counts`` gives them exactly.
+    """
+
+    def __init__(self) -> None:
+        self._seen: list[Observation] = []
+
+    def watch(self, df: DataFrame, **counts: Column) -> DataFrame:
+        self._seen.append(Observation())
+        return df.observe(self._seen[-1], *[c.alias(stage) for stage, c in counts.items()])
+
+    def watch_input(self, conformed: DataFrame) -> DataFrame:
+        valid, priced = _valid_and_priced()
+        return self.watch(conformed, input=F.count(F.lit(1)), valid_rows=F.count_if(valid), has_salary=F.count_if(valid & priced))
+
+    def rows(self) -> dict[str, int]:
+        """Rows after each stage, once the merge has been computed."""
+        found = {stage: n for seen in self._seen for stage, n in seen.get.items()}
+        return {stage: found.get(stage) or 0 for stage in STAGES}
+
+
+def finalize(capped: DataFrame, stages: StageLog | None = None) -> DataFrame:
+    """Require a midpoint, deduplicate twice, and project the postings columns; ``stages`` counts what each step leaves."""
+    watch = stages.watch if stages else lambda df, **_: df
+    n, order = F.count(F.lit(1)), ["source_rank", "seq"]
+    priced = watch(capped, under_cap=n, has_midpoint=F.count("salary_mid")).filter(F.col("salary_mid").isNotNull())
+    by_url = watch(keep_first(priced, ["url"], order), unique_url=n)
+    return watch(keep_first(by_url, ["title", "company"], order), unique_title_company=n).select(*POSTINGS_COLUMNS)
+
+
+def _valid_and_priced() -> tuple[Column, Column]:
+    """Whether a conformed row has a usable link and title, and whether it states pay."""
+    valid = fld.is_valid_link_and_title(fld.repair_url(F.col("url")), F.col("title"))
+    return valid, has_salary(F.col("salary_min"), F.col("salary_max"), F.col("salary_text"))
 
 
 def stage_counts_by_source(conformed: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -133,8 +164,7 @@ def stage_counts_by_source(conformed: DataFrame, prepared: DataFrame) -> DataFra
     in one pass over the prepared rows.  The cap and both duplicate stages
     work over all sources together.  A source without rows has zeros.
     """
-    valid = fld.is_valid_link_and_title(fld.repair_url(F.col("url")), F.col("title"))
-    priced = has_salary(F.col("salary_min"), F.col("salary_max"), F.col("salary_text"))
+    valid, priced = _valid_and_priced()
     first = conformed.groupBy("source").agg(
         F.count(F.lit(1)).alias("input"),
         F.count_if(valid).alias("valid_rows"),

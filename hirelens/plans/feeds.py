@@ -122,20 +122,22 @@ def merged_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_into(
     conformed: DataFrame, rules: list[Rule], output_path: str, fmt: str = "parquet", columns: Sequence[str] = mg.POSTINGS_COLUMNS
-) -> tuple[DataFrame, list]:
+) -> tuple[DataFrame, dict[str, int]]:
     """Merge conformed feeds, replace the postings table at ``output_path`` and report stage counts.
 
     The prepared rows (the costly classified stage) are materialised once and
     feed both the outlier cap and the deduplication.  Nothing is written when
-    the result is empty.  Returns the written table (read back) and the
-    per-stage counts.
+    the result is empty.  Returns the written table (read back) and the rows
+    left after each stage, counted in the same pass.
     """
-    prepared = prepared_stage(conformed, rules)
-    postings = mg.finalize(mg.trim_salary_outliers(prepared)).select(*columns)
+    stages = mg.StageLog()
+    prepared = prepared_stage(stages.watch_input(conformed), rules)
+    capped = mg.trim_salary_outliers(stages.watch(prepared, it_only=F.count(F.lit(1))), cap=mg.salary_cap(prepared))
+    postings = mg.finalize(capped, stages).select(*columns)
     wrote = sinks.write_table(postings, output_path, fmt)
-    counts = mg.stage_counts(conformed, prepared).orderBy("stage_no").collect()
-    for r in counts:
-        log.info("merge stage %d %-22s %d rows", r["stage_no"], r["stage"], r["rows"])
+    counts = stages.rows()
+    for stage, n in counts.items():
+        log.info("merge stage %-22s %d rows", stage, n)
     if not wrote:
         log.info("merge produced no rows; %s left unchanged", output_path)
         return postings.limit(0), counts

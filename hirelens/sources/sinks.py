@@ -15,10 +15,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     Returns whether anything was written.  CSV is written headed, in plain
     UTF-8, with values left untrimmed.
     """
-    # Persist so the emptiness check and the write compute each partition once.
+    # Persist so the emptiness check and the write compute each partition once; counting fills all of them in parallel.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if df.isEmpty():
+        if not df.count():
             return False
         _save(df, path, fmt, partition_by)
         return True

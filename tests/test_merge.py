@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.classify import load_rules
 from hirelens.operators import merge as mg
 from hirelens.operators.conform import conform
+from hirelens.plans.feeds import merge_into
 from hirelens.sources import tables
 
 
@@ -50,3 +51,14 @@ def test_ten_row_merge(spark, sf0001, parts):
     assert counts == [10, 9, 8, 7, 6, 5, 4, 3]
     cap = prepared.agg(F.percentile("salary_mid", 0.995)).first()[0]
     assert cap == pytest.approx(8782500.0)
+
+
+def test_the_stored_merge_counts_its_stages(spark, sf0001, scratch):
+    rules = load_rules(tables.read_rules(spark, sf0001))
+    conformed = conform(feeds(spark))
+    postings, counts = merge_into(conformed, rules, f"{scratch}/postings")
+    assert sorted(r["url"] for r in postings.collect()) == [u(10), u(2), u(4)]
+    assert list(counts.values()) == [10, 9, 8, 7, 6, 5, 4, 3]
+    nothing, counts = merge_into(conformed.filter("seq = 5"), rules, f"{scratch}/postings")
+    assert nothing.isEmpty() and list(counts.values()) == [1, 1, 1, 0, 0, 0, 0, 0]
+    assert spark.read.parquet(f"{scratch}/postings").count() == 3
