@@ -3,13 +3,17 @@
 Markup is stripped so that every block element leaves one line.  Menus,
 notices, forms and link lists leave lines without text of their own.  Summed
 over a sliding window, line lengths then surge where the article starts and
-dive where it ends, and the text between the two points is kept.
+dive where it ends, and the text between the two points is kept.  Stretches of
+one story that a removed advert, a list or a few short lines hold apart are
+joined again.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +44,24 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 WINDOW = 3
 #: Characters of running text in a window from which on the text has surged.
 SURGE = 80
+#: How much more a character counts inside <article> or <main> when stories are compared.
+MARKED = 2
+#: Elements that hold the blocks of one story together.
+BOXES = frozenset(("div", "article", "main", "td"))
+
+
+class Line(NamedTuple):
+    """What a block leaves: its text, the length outside links, the outermost article (0: none), in <main>, and open boxes."""
+
+    text: str
+    plain: int
+    article: int
+    main: bool
+    boxes: tuple[int, ...]
+
+    @property
+    def place(self) -> tuple[int, bool]:
+        return self.article, self.main
 
 
 def _furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -50,11 +72,12 @@ def _furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return any(FURNITURE_NAMES.search(next(filter(None, m), "")) for m in NAMES.findall(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The lines that a page's blocks leave: text, length outside links, and whether it lies in an article."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> list[Line]:
+    """The lines that a page's blocks leave; removed furniture leaves an empty one."""
+    lines: list[Line] = []
     parts: list[str] = []
-    plain = at = article = link = depth = 0
+    boxes: list[tuple[str, int]] = []  # open boxes with their numbers
+    plain = at = link = depth = opened = 0
     skipped = ""  # the element being skipped, with the number of its kind still open in depth
     comments = False
 
@@ -62,7 +85,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, plain, article > 0))
+            articles = [n for tag, n in boxes if tag == "article"]
+            lines.append(Line(text, plain, articles[0] if articles else 0, any(tag == "main" for tag, _ in boxes), tuple(n for _, n in boxes)))
         parts.clear()
         plain = 0
 
@@ -84,9 +108,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             skipped = ""
             if depth == 0:
                 continue
-        if not closing and tag not in VOID and _furniture(tag, m[4], article > 0):
+        if not closing and tag not in VOID and _furniture(tag, m[4], any(t in ("article", "main") for t, _ in boxes)):
             end_line()
-            lines.append(("", 0, False))
+            lines.append(Line("", 0, 0, False, ()))
             skipped, depth, comments = tag, 1, bool(COMMENTS.search(m[4]))
             continue
         if tag == "a":
@@ -97,8 +121,11 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         else:
             end_line()
             link = 0
-            if tag in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
+            if tag in BOXES and not closing:
+                opened += 1
+                boxes.append((tag, opened))
+            elif tag in BOXES and (same := [i for i, (t, _) in enumerate(boxes) if t == tag]):
+                del boxes[same[-1] :]
     if not skipped:
         parts.append(html[at:])
         plain += len(html) - at
@@ -106,31 +133,68 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _stretches(lines: list[Line]) -> list[tuple[int, int]]:
+    """Where text surges and dives again.  Inside <article> or <main> any running text is a surge."""
+    found, start = [], None
+    for i, line in enumerate(lines):
+        near = sum(x.plain for x in lines[max(0, i - WINDOW + 1) : i + WINDOW] if x.place == line.place)
+        surged = line.text != "" and near >= (1 if any(line.place) else SURGE)
+        if start is not None and not (surged and line.place == lines[start].place):
+            found.append((start, i))
+            start = None
+        if surged and start is None:
+            start = i
+    return found if start is None else [*found, (start, len(lines))]
+
+
+def _one_story(lines: list[Line], a: tuple[int, int], b: tuple[int, int]) -> bool:
+    """Whether the text goes on from stretch ``a`` to ``b``, the next one of the same place."""
+    if any(lines[a[0]].place):
+        return True
+    boxes = [tuple(commonprefix([x.boxes for x in lines[i:j] if x.plain])) for i, j in (a, b)]
+    shared = commonprefix(boxes)
+    if boxes[0] == boxes[1] or shared and shared in boxes:
+        return True
+    gap = [x for x in lines[a[1] : b[0]] if x.place == lines[a[0]].place]
+    running = sum(x.plain for x in gap)
+    return 2 * running >= sum(len(x.text) for x in gap) and all(sum(x.plain for x in lines[i:j]) >= SURGE for i, j in (a, b))
+
+
 def main_text(html: str | None) -> str:
-    """The article's blocks joined by an empty line; empty when the page has none.
+    """The story's blocks joined by an empty line; empty when the page has none.
 
-    Where a page marks its article, only lines inside count and any text there
-    is a surge; elsewhere the stretch with most text between a surge and the
-    next dive is taken.
+    The story is the joined stretches with most text.  Where that is an
+    <article>, the other marked stretches belong to it, since a story may be cut
+    into several.  Beside a story outside, an <article> that is short or has a
+    line of links only is a teaser.
     """
     lines = page_lines(html or "")
-    if any(inside for _, _, inside in lines):
-        lengths, surge = [n if inside else 0 for _, n, inside in lines], 1
-        texts = [t if inside else "" for t, _, inside in lines]
-        return "\n\n".join(t for t in texts if t) if sum(lengths) >= surge else ""
-    lengths = [n for _, n, _ in lines]
-    best, total, start = (0, 0), 0, None
-    for i in range(len(lines) + 1):
-        surged = i < len(lines) and sum(lengths[max(0, i - WINDOW + 1) : i + WINDOW]) >= SURGE and lines[i][0] != ""
-        if surged and start is None:
-            start = i
-        elif not surged and start is not None:
-            if (n := sum(lengths[start:i])) > total:
-                best, total = (start, i), n
-            start = None
-    if not total:  # a page too short to surge: all its running text
-        return "\n\n".join(t for t, n, _ in lines if n)
-    return "\n\n".join(t for t, n, _ in lines[best[0] : best[1]] if n)
+    places: dict[tuple[int, bool], list[list[tuple[int, int]]]] = {}
+    for stretch in _stretches(lines):
+        stories = places.setdefault(lines[stretch[0]].place, [])
+        if stories and _one_story(lines, stories[-1][-1], stretch):
+            stories[-1].append(stretch)
+        else:
+            stories.append([stretch])
+    if not places:  # a page too short to surge: all its running text
+        return "\n\n".join(x.text for x in lines if x.plain)
+
+    # From a story's first surge to its last dive all running text stays, and link lines where the page marks its text.
+    found = []
+    for place, stories in places.items():
+        for story in stories:
+            inside = [i for i in range(story[0][0], story[-1][1]) if lines[i].place == place and lines[i].text]
+            found.append((place, sum(lines[i].plain for i in inside), [i for i in inside if lines[i].plain or any(place)]))
+    (article, main), _, best = max(found, key=lambda x: x[1] * (MARKED if any(x[0]) else 1))
+
+    def belongs(place: tuple[int, bool], size: int, inside: list[int]) -> bool:
+        if article:
+            return any(place)
+        teaser = size < SURGE or any(not lines[i].plain for i in inside)
+        return place[0] > 0 and not teaser and (main and place[1] or best[0] < inside[0] < best[-1])
+
+    kept = sorted(i for place, size, inside in found if inside is best or belongs(place, size, inside) for i in inside)
+    return "\n\n".join(lines[i].text for i in kept)
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", keys: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -98,6 +98,25 @@ def test_without_an_article_element_the_longest_surge_is_kept():
     assert html_text.main_text(PAGE % body) == f"{GOOD}\n\nYes.\n\n{GOOD}"
 
 
+TEASER = "<article><h3><a href=x>More</a></h3><p>A teaser of another story, which says a little about it and then stops.</p></article>"
+LINKS = "<ul>%s</ul>" % ("<li><a href=x>Another page</a></li>" * 9)
+
+
+@pytest.mark.parametrize("between", [
+    "<div class='ad'>Buy.</div>", "<aside>Facts.</aside>", LINKS, TEASER, "<ul>%s</ul>" % ("<li>2 eggs</li>" * 9),
+])
+@pytest.mark.parametrize("page", ["<div>%s</div>", "<main><div>%s</div></main>", "%s"])
+def test_a_story_beside_teasers_is_joined_across_what_interrupts_it(page, between):
+    story = page % f"<p>{GOOD}</p><p>{GOOD}</p>{between}<p>The end. {GOOD}</p>"
+    text = html_text.main_text(PAGE % (story + TEASER * 3))
+    assert text.startswith(f"{GOOD}\n\n{GOOD}\n\n") and text.endswith(f"\n\nThe end. {GOOD}")
+    assert "teaser" not in text and text.count("2 eggs") == between.count("2 eggs")
+
+
+def test_text_after_a_list_of_links_in_another_box_is_no_story():
+    assert html_text.main_text(f"<div><p>{GOOD}</p><p>{GOOD}</p></div>{LINKS}<div><p>{GOOD}</p></div>") == f"{GOOD}\n\n{GOOD}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<![foo[", "<a", "<!--", "<nav>never closed", "<p", "<div class='x>"])
 def test_odd_pages_give_no_text(page):
     assert html_text.main_text(page) == ""
