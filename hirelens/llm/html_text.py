@@ -31,16 +31,21 @@ INLINE = frozenset(
     "strike strong sub sup td th time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text, and words of a class, id or role that say the same.
+#: Elements that never hold article text, and whole class names, ids and roles that say the same.
 FURNITURE = frozenset("nav footer aside form menu dialog header".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav(?:bar|igation)?|menus?|breadcrumbs?|header|masthead|banner|footer|side-?bar|ads?|advert\w*|promo\w*"
-    r"|sponsor\w*|cookies?|consent|gdpr|notices?|alert|pop-?up|modal|newsletter|subscri\w*|share|sharing|social|related"
-    r"|recommend\w*|comments?|comment-?list|respond|disqus|login|search|pagination|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile|social|cookie|gdpr|user|post|google)[_-]?)?"
+    r"(?:nav(?:bar|igation)?|menus?|breadcrumbs?|header|masthead|banner|footer|side-?bar|ads?|advert(?:isement|ising|s)?|promo(?:tion|s)?"
+    r"|sponsor(?:ed|s)?|cookies?|consent|gdpr|notices?|alert|pop-?up|modal|newsletter|subscribe|subscription|share|sharing|social|related"
+    r"|recommend(?:ed|ations?)|comments?|respond|disqus|login|search|pagination|complementary|contentinfo)"
+    r"(?:[_-]?(?:area|articles|banner|bar|block|box|buttons?|container|form|icons|items|links|list|menu|notice|posts|section|signup|slot"
+    r"|stories|thread|unit|widget|wrap(?:per)?))?(?:[_-]?\d+)?",
     re.IGNORECASE,
 )
 COMMENTS = re.compile(r"comment|disqus|respond", re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Elements whose names say nothing about the text in them.
+UNJUDGED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 WINDOW = 3
 #: Characters of running text in a window from which on the text has surged.
 SURGE = 80
@@ -67,13 +72,14 @@ class Line(NamedTuple):
 def _furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE:
         return not (in_article and tag == "header")
-    if not attributes or tag in ("html", "body", "article", "main") and not COMMENTS.search(attributes):
+    if not attributes or tag in UNJUDGED:
         return False
-    return any(FURNITURE_NAMES.search(next(filter(None, m), "")) for m in NAMES.findall(attributes))
+    names = (name for m in NAMES.findall(attributes) for name in "".join(m).split())
+    return any(FURNITURE_NAMES.fullmatch(name) and not (in_article and name.lower().endswith("header")) for name in names)
 
 
-def page_lines(html: str) -> list[Line]:
-    """The lines that a page's blocks leave; removed furniture leaves an empty one."""
+def page_lines(html: str, by_name: bool = True) -> list[Line]:
+    """The lines that a page's blocks leave; removed furniture, also ``by_name``, leaves an empty one."""
     lines: list[Line] = []
     parts: list[str] = []
     boxes: list[tuple[str, int]] = []  # open boxes with their numbers
@@ -108,7 +114,7 @@ def page_lines(html: str) -> list[Line]:
             skipped = ""
             if depth == 0:
                 continue
-        if not closing and tag not in VOID and _furniture(tag, m[4], any(t in ("article", "main") for t, _ in boxes)):
+        if not closing and tag not in VOID and _furniture(tag, m[4] if by_name else "", any(t in ("article", "main") for t, _ in boxes)):
             end_line()
             lines.append(Line("", 0, 0, False, ()))
             skipped, depth, comments = tag, 1, bool(COMMENTS.search(m[4]))
@@ -163,12 +169,22 @@ def _one_story(lines: list[Line], a: tuple[int, int], b: tuple[int, int]) -> boo
 def main_text(html: str | None) -> str:
     """The story's blocks joined by an empty line; empty when the page has none.
 
+    Where names make furniture of all text, the lengths of the lines decide alone.
+    """
+    if text := _story(page_lines(html or "")):
+        return text
+    lines = page_lines(html or "", by_name=False)
+    return _story(lines) if _stretches(lines) else ""
+
+
+def _story(lines: list[Line]) -> str:
+    """The story among a page's lines.
+
     The story is the joined stretches with most text.  Where that is an
     <article>, the other marked stretches belong to it, since a story may be cut
     into several.  Beside a story outside, an <article> that is short or has a
     line of links only is a teaser.
     """
-    lines = page_lines(html or "")
     places: dict[tuple[int, bool], list[list[tuple[int, int]]]] = {}
     for stretch in _stretches(lines):
         stories = places.setdefault(lines[stretch[0]].place, [])

@@ -117,6 +117,15 @@ def test_text_after_a_list_of_links_in_another_box_is_no_story():
     assert html_text.main_text(f"<div><p>{GOOD}</p><p>{GOOD}</p></div>{LINKS}<div><p>{GOOD}</p></div>") == f"{GOOD}\n\n{GOOD}"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'>%s</div>", "<article class='post comments-open'>%s</article>", "<div class='modal'>%s</div>",
+    "<article><section id='market-share'>%s</section></article>", "<div><section id='related-work'>%s</section></div>",
+])
+def test_names_that_only_contain_a_furniture_word_lose_no_text(page):
+    text = html_text.main_text(page % f"<h2 id='search'>Mills</h2><p>{GOOD}</p><div class='wide ad-slot-2'>Buy flour now.</div>")
+    assert text.startswith(f"Mills\n\n{GOOD}") and ("Buy" in text) == ("modal" in page)
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<![foo[", "<a", "<!--", "<nav>never closed", "<p", "<div class='x>"])
 def test_odd_pages_give_no_text(page):
     assert html_text.main_text(page) == ""
