@@ -1,7 +1,8 @@
 """Benchmark decontamination that also finds questions whose numbers or names were changed.
 
 Both sides are rewritten as templates: numbers, units after a number, and
-capitalised words become typed placeholders.  Template windows are joined by
+capitalised words become typed placeholders, neighbouring capitalised words one
+for the whole name.  Template windows are joined by
 hash.  A re-parameterised copy keeps the template and swaps the values, each
 for the same other value throughout, so the values facing each other must map
 one to one; unrelated text that happens to share a template does not.
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import let
 
-TOKEN = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+CAPITALISED = r"[\p{L}&&[^\p{Lu}\p{Lt}]]*+[\p{Lu}\p{Lt}]\p{L}*+"
+#: What may stand between the words of one name: spaces, hyphens, apostrophes, and the point after an initial.
+JOINT = r"(?:(?<!\p{L}\p{L})\.[\s'’-]*+|[\s'’-]++)"
+TOKEN = rf"{CAPITALISED}(?:{JOINT}{CAPITALISED})*+|\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 UNITS = (
     "mm cm m km g kg t l ml s min h hour hours day days week weeks month months year years percent "
@@ -60,7 +64,8 @@ def window_hashes(text: Column) -> Column:
 def windows(text: Column) -> Column:
     """Every template window of a text: position, hash, and the values behind its placeholders (null elsewhere)."""
     def of(w: Column, t: Column) -> Column:
-        values = F.transform(w, lambda x, i: F.when(F.get(t, i).isin(NUMBER, UNIT, NAME), x))
+        values = F.transform(w, lambda x, i: F.when(F.get(t, i) == NAME, F.regexp_replace(x, r"[^\p{L}]+", " ")).when(
+            F.get(t, i).isin(NUMBER, UNIT), x))
         return let(values, lambda v: F.transform(_starts(t), lambda i: F.struct(
             i.alias("at"), F.xxhash64(F.slice(t, i, WINDOW)).alias("hash"), F.slice(v, i, WINDOW).alias("values"))))
 

@@ -113,6 +113,18 @@ def test_reparameterised_questions_are_found(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4}
 
 
+def found_in(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    return {r["doc_id"] for r in decontaminate.contaminated(docs, bench).collect()}
+
+
+def test_a_name_may_have_another_number_of_words(spark):
+    item = "How many apples does Anna have left after she gives 5 of them to Bert?"
+    texts = [item.replace("Anna", name) for name in ("Mary Ann", "J. R. Smith-Jones", "Mary\nAnn O'Neill", "the girl next door")]
+    assert found_in(spark, item, *texts) == {0, 1, 2}
+
+
 def test_values_must_map_one_to_one(spark):
     item = "add 1 to 2 then add 3 to 4 then add 1 to 2 again and once more add 3 to 4 and stop"
     same = item.translate(str.maketrans("1234", "5678"))
