@@ -4,8 +4,8 @@ Both sides are rewritten as templates: numbers, units after a number, and
 capitalised words become typed placeholders, neighbouring capitalised words one
 for the whole name.  Template windows are joined by
 hash.  A re-parameterised copy keeps the template and swaps the values, each
-for the same other value throughout, so the values facing each other must map
-one to one; unrelated text that happens to share a template does not.
+for the same other value throughout.  Where the values facing each other do not
+map like that, the windows that hold them do not count.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ UNITS = (
     "mm cm m km g kg t l ml s min h hour hours day days week weeks month months year years percent "
     "usd eur dollars euros cents mile miles foot feet inch inches pound pounds ounce ounces litre litres metre metres"
 ).split()
+SINGULAR = {u: u[:-1] for u in UNITS if u.endswith("s") and u[:-1] in UNITS} | {"feet": "foot", "inches": "inch"}
 WINDOW = 5
 #: Share of an item's template windows that a document must repeat.
 MIN_SHARE = 0.8
@@ -63,29 +64,53 @@ def window_hashes(text: Column) -> Column:
 
 def windows(text: Column) -> Column:
     """Every template window of a text: position, hash, and the values behind its placeholders (null elsewhere)."""
+    singular = F.create_map(*[F.lit(x) for pair in SINGULAR.items() for x in pair])
+
     def of(w: Column, t: Column) -> Column:
         values = F.transform(w, lambda x, i: F.when(F.get(t, i) == NAME, F.regexp_replace(x, r"[^\p{L}]+", " ")).when(
-            F.get(t, i).isin(NUMBER, UNIT), x))
+            F.get(t, i) == UNIT, F.coalesce(F.element_at(singular, x), x)).when(F.get(t, i) == NUMBER, x))
         return let(values, lambda v: F.transform(_starts(t), lambda i: F.struct(
             i.alias("at"), F.xxhash64(F.slice(t, i, WINDOW)).alias("hash"), F.slice(v, i, WINDOW).alias("values"))))
 
     return let(tokens(text), lambda w: let(template(w), lambda t: of(w, t)))
 
 
+def _clashing(facing: Column) -> Column:
+    """The item's values that clash along one alignment, given its facing windows.
+
+    A value that faces two others clashes.  Two values may face the same one, as
+    new values drawn for two places can coincide, unless the item repeats one of
+    them: then it relies on telling them apart.
+    """
+    slots = F.array_distinct(F.flatten(F.transform(facing, lambda x: F.filter(F.transform(x["item_values"], lambda v, i: F.struct(
+        (x["item_at"] + i).alias("at"), v.alias("item"), F.get(x["values"], i).alias("doc"))), lambda s: s["item"].isNotNull()))))
+    pairs = let(slots, lambda all_slots: F.array_distinct(F.transform(all_slots, lambda s: F.struct(
+        s["item"].alias("item"), s["doc"].alias("doc"),
+        F.exists(all_slots, lambda o: (o["item"] == s["item"]) & (o["at"] != s["at"])).alias("repeated")))))
+
+    def clash(a: Column, b: Column) -> Column:
+        return (a["item"] == b["item"]) & (a["doc"] != b["doc"]) | (
+            (a["doc"] == b["doc"]) & (a["item"] != b["item"]) & (a["repeated"] | b["repeated"]))
+
+    return let(pairs, lambda p: F.transform(F.filter(p, lambda a: F.exists(p, lambda b: clash(a, b))), lambda a: a["item"]))
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Documents that repeat a benchmark item: ``id_col``, ``item_id`` and ``share`` of the item's windows found.
 
-    Only windows whose values map one to one count toward ``share``; values are
+    Windows whose values clash do not count toward ``share``; values are
     compared along one alignment of document and item at a time, so a document
-    may repeat an item twice with different values.  Null and empty texts on
+    may repeat an item twice with different values.  Where alignments differ on
+    a window, the one with most windows left decides, or those without a clash.  Null and empty texts on
     either side match nothing; repeated rows do not change the result.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(windows(F.col(item_text_col))).alias("w")).select(
         "item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"), F.col("w.values").alias("item_values")).distinct()
-    needed = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
+    needed = items.groupBy("item_id").agg(
+        F.count_distinct("hash").alias("windows"), F.count_distinct("item_at").alias("places"))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
     hashes = items.select("item_id", "hash").distinct()
@@ -96,13 +121,17 @@ def contaminated(
     near = texts.join(likely.select("_id").distinct(), "_id", "left_semi").select(
         "_id", F.explode(windows(F.col("_text"))).alias("w")).select("_id", "w.*")
     facing = near.join(items, "hash").join(likely, ["_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    pairs = facing.select("_id", "item_id", "shift", "item_at", "hash", F.explode(F.arrays_zip("item_values", "values")).alias("v"))
-    one_to_one = (F.count_distinct("v.item_values") == F.count_distinct("v.item_values", "v.values")) & (
-        F.count_distinct("v.values") == F.count_distinct("v.item_values", "v.values"))
-    aligned = pairs.groupBy("_id", "item_id", "shift").agg(one_to_one.alias("same"), F.collect_set("hash").alias("hashes"))
-    found = aligned.filter("same").select("_id", "item_id", F.explode("hashes").alias("hash")).groupBy("_id", "item_id").agg(
-        F.count_distinct("hash").alias("found"))
-    share = F.col("found") / F.col("windows")
+    aligned = facing.groupBy("_id", "item_id", "shift").agg(
+        F.collect_set(F.struct("item_at", "hash", "item_values", "values")).alias("facing"))
+    judged = let(_clashing(F.col("facing")), lambda bad: F.transform("facing", lambda x: F.struct(
+        x["item_at"].alias("item_at"), x["hash"].alias("hash"), (F.size(bad) == 0).alias("clean"),
+        (~F.coalesce(F.arrays_overlap(x["item_values"], bad), F.lit(False))).alias("fits"))))
+    left = F.size(F.filter("judged", lambda x: x["fits"])).alias("left")
+    places = aligned.select("_id", "item_id", judged.alias("judged")).select("_id", "item_id", left, F.explode("judged").alias("w")).groupBy(
+        "_id", "item_id", "w.item_at", "w.hash").agg(F.max(F.struct("left", "w.fits")).alias("best"), F.max("w.clean").alias("clean"))
+    found = places.groupBy("_id", "item_id").agg(
+        F.count_if("best.fits").alias("fitting"), F.count_distinct(F.when(F.col("clean"), F.col("hash"))).alias("found"))
+    share = F.greatest(F.col("found") / F.col("windows"), F.col("fitting") / F.col("places"))
     return found.join(needed, "item_id").filter(share >= min_share).select(F.col("_id").alias(id_col), "item_id", share.alias("share"))
 
 

@@ -125,6 +125,16 @@ def test_a_name_may_have_another_number_of_words(spark):
     assert found_in(spark, item, *texts) == {0, 1, 2}
 
 
+def test_units_compare_in_one_form_and_new_values_may_coincide(spark):
+    item = "a pump fills the tank in 1 hour and a second pump fills it in 3 hours so how long do both take"
+    assert found_in(spark, item, item.replace("1 hour", "2 hours").replace("3", "5"), item.replace("1 hour", "4 hours").replace("3", "4")) == {0, 1}
+
+
+def test_a_clash_costs_only_the_windows_that_hold_it(spark):
+    item = "there are 3 red boxes " + " ".join("abcdefghijklmnopqrstuvwxyz" * 2) + " and 3 more"
+    assert found_in(spark, item, item.replace("3 more", "8 more"), item.replace("3", "8")) == {0, 1}
+
+
 def test_values_must_map_one_to_one(spark):
     item = "add 1 to 2 then add 3 to 4 then add 1 to 2 again and once more add 3 to 4 and stop"
     same = item.translate(str.maketrans("1234", "5678"))
