@@ -1,6 +1,7 @@
 """Tool calls of chat transcripts, linked to their results and written as canonical JSON.
 
-A call and its result are separate messages that share an identifier.  A call
+A call and its result are separate messages that share an identifier within
+their conversation.  A call
 may use earlier results by writing ``{{identifier}}`` in its arguments, which
 orders the calls of a conversation.
 """
@@ -16,19 +17,20 @@ REFERENCE = r"\{\{([^{}]+)\}\}"
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``level``: 0 without references, else one more than the highest level referred to.
+    """``call`` and ``level``: 0 without references, else one more than the highest level referred to.
 
     Calls that refer to each other in a circle, or to no known call, get no row.
     Takes one round for each link of the longest chain of references.
     """
     needs = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))))
-    links = stored(calls.select("call_id", needs.alias("needs")), "call-links")
-    known = calls.join(links, "call_id", "left_anti").select("call_id", F.lit(0).alias("level"))
+    links = stored(calls.select("call", "conv_id", needs.alias("needs")).select(
+        "call", F.struct("conv_id", F.col("needs").alias("call_id")).alias("needs")), "call-links")
+    known = calls.join(links, "call", "left_anti").select("call", F.lit(0).alias("level"))
     count = -1
     while True:
-        resolved = links.join(known.withColumnRenamed("call_id", "needs"), "needs", "left").groupBy("call_id").agg(
+        resolved = links.join(known.withColumnRenamed("call", "needs"), "needs", "left").groupBy("call").agg(
             (F.max("level") + 1).alias("level"), F.count_if(F.col("level").isNull()).alias("open")
-        ).filter("open = 0").select("call_id", "level")
+        ).filter("open = 0").select("call", "level")
         resolved = stored(resolved, "call-levels")
         known = known.filter("level = 0").union(resolved)
         if (n := resolved.count()) == count:
@@ -37,30 +39,31 @@ def _levels(calls: DataFrame) -> DataFrame:
 
 
 def _argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``call_id`` and sorted ``errors`` of calls whose arguments break their tool's schema."""
-    view = calls.select("call_id", "name", F.try_parse_json("arguments").alias("parsed"))
+    """``call`` and sorted ``errors`` of calls whose arguments break their tool's schema."""
+    view = calls.select("call", "name", F.try_parse_json("arguments").alias("parsed"))
     # schema_of_variant writes an object as OBJECT<...>, and only objects have named arguments.
     is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
     arguments = calls.sparkSession.tvf.variant_explode(F.col("parsed").outer())
     given = view.filter(is_object).lateralJoin(arguments).select(
-        "call_id", "name", F.col("key").alias("param"), F.schema_of_variant("value").alias("found"))
-    asked = view.filter(is_object).select("call_id", "name").join(schemas.filter("required"), "name").select("call_id", "name", "param")
+        "call", "name", F.col("key").alias("param"), F.schema_of_variant("value").alias("found"))
+    asked = view.filter(is_object).select("call", "name").join(schemas.filter("required"), "name").select("call", "name", "param")
     typed = given.join(schemas, ["name", "param"], "left")
-    wrong = typed.filter(F.col("type").isNull() | (F.col("type") != F.col("found"))).select("call_id", F.when(
+    wrong = typed.filter(F.col("type").isNull() | (F.col("type") != F.col("found"))).select("call", F.when(
         F.col("type").isNull(), F.concat(F.lit("unknown argument "), "param")
     ).otherwise(F.concat("param", F.lit(" is "), F.lower("found"), F.lit(", not "), F.lower("type"))).alias("error"))
-    missing = asked.join(given, ["call_id", "param"], "left_anti").select("call_id", F.concat(F.lit("missing argument "), "param").alias("error"))
-    unread = view.filter(~is_object).select("call_id", F.lit("arguments are not a JSON object").alias("error"))
+    missing = asked.join(given, ["call", "param"], "left_anti").select("call", F.concat(F.lit("missing argument "), "param").alias("error"))
+    unread = view.filter(~is_object).select("call", F.lit("arguments are not a JSON object").alias("error"))
     tools = schemas.select("name").distinct()
-    strange = view.join(tools, "name", "left_anti").select("call_id", F.lit("unknown tool").alias("error"))
-    return wrong.union(missing).union(unread).union(strange).groupBy("call_id").agg(F.array_sort(F.collect_set("error")).alias("errors"))
+    strange = view.join(tools, "name", "left_anti").select("call", F.lit("unknown tool").alias("error"))
+    return wrong.union(missing).union(unread).union(strange).groupBy("call").agg(F.array_sort(F.collect_set("error")).alias("errors"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call identifier, with its result, place in the order, and errors.
+    """One row per conversation and call identifier, with its result, place in the order, and errors.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text); ``results``:
-    call_id, turn, content; ``schemas``: one row per tool and argument with
+    conv_id, call_id, turn, content, where conv_id may be left out if identifiers
+    are unique over all conversations; ``schemas``: one row per tool and argument with
     name, param, type (``STRING``, ``BIGINT``, ...) and required.
 
     Ordering a conversation by ``level``, ``turn``, ``call_id`` puts every call
@@ -71,15 +74,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     without an identifier cannot be linked and are left out; a call without a
     result keeps a null one.
     """
-    first = calls.filter("call_id is not null").groupBy("call_id").agg(
-        F.min(F.struct("turn", "conv_id", "name", "arguments")).alias("c"), (F.count(F.lit(1)) - 1).alias("repeats")
-    ).select("call_id", "c.*", "repeats")
+    first = calls.filter("call_id is not null").groupBy("conv_id", "call_id").agg(
+        F.min(F.struct("turn", "name", "arguments")).alias("c"), (F.count(F.lit(1)) - 1).alias("repeats")
+    ).select("conv_id", "call_id", "c.*", "repeats", F.struct("conv_id", "call_id").alias("call"))
     first = stored(first, "calls")
-    answers = results.filter("call_id is not null").groupBy("call_id").agg(
-        F.min(F.struct("turn", "content")).alias("r")).select("call_id", F.col("r.content").alias("result"))
+    answers = results.filter("call_id is not null")
+    key = "call_id"
+    if "conv_id" in results.columns:
+        key = "call"
+        answers = answers.withColumn(key, F.struct(F.col("conv_id").cast(calls.schema["conv_id"].dataType).alias("conv_id"), "call_id"))
+    answers = answers.groupBy(key).agg(F.min(F.struct("turn", "content")).alias("r")).select(key, F.col("r.content").alias("result"))
     linked = (
-        first.join(answers, "call_id", "left").join(_levels(first), "call_id", "left")
-        .join(_argument_errors(first, schemas), "call_id", "left")
+        first.join(answers, key, "left").join(_levels(first), "call", "left")
+        .join(_argument_errors(first, schemas), "call", "left")
     )
     arguments = F.try_parse_json("arguments")
     message = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", "result"))

@@ -180,6 +180,20 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert json.loads(got["b"]["message"])["arguments"] == {"limit": "3", "query": "{{a}}"}
 
 
+def test_conversations_may_number_their_calls_alike(spark):
+    # Conversations made up for the test; the one without a number is told apart too.
+    calls = [(c, i, f"call_{i}", "search", '{"query": "%s"}' % ("{{call_0}}" if i else c)) for c in (1, 2, None) for i in (0, 1)]
+    results = [(c, f"call_{i}", i, f"{c} {i}") for c in (1, 2, None) for i in (0, 1)]
+    out = tool_calls.link_tool_calls(
+        spark.createDataFrame([*calls, (3, 0, "call_1", "search", '{"query": "{{call_0}}", "x": 1}')],
+                              "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id int, call_id string, turn int, content string"),
+        spark.createDataFrame([("search", "query", "STRING", True)], "name string, param string, type string, required boolean"))
+    got = {(r["conv_id"], r["call_id"]): (r["level"], json.loads(r["message"]).get("result"), r["errors"], r["repeats"]) for r in out.collect()}
+    want = {(c, f"call_{i}"): (i, f"{c} {i}", [], 0) for c in (1, 2, None) for i in (0, 1)}
+    assert got == want | {(3, "call_1"): (None, None, ["unknown argument x"], 0)}
+
+
 def test_toxicity_is_learned_from_positive_and_unlabelled_text(spark):
     rng = random.Random(0)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
