@@ -38,6 +38,7 @@ def test_repeated_words_equal_a_plain_count(words, gap):
 
 
 GOOD = "The mill was built on the river. It has ground flour for the village ever since then."
+MORE = "Carts brought the grain up a narrow lane, and the miller kept a tenth of every sack as pay."
 
 
 @pytest.mark.parametrize("line", [
@@ -45,8 +46,8 @@ GOOD = "The mill was built on the river. It has ground flour for the village eve
     "menu login register search", "a### b$$$ c%%% d&&& e*** f. g***",
 ])
 def test_lines_that_are_no_text_are_cut_and_prose_stays(line):
-    *_, kept, lost, clean = quality.judge(f"{GOOD}\n{line}\n\n{GOOD[:-1]}!")
-    assert kept and lost == len(line) and clean == f"{GOOD}\n\n{GOOD[:-1]}!"
+    *_, kept, lost, clean = quality.judge(f"{GOOD}\n{line}\n\n{MORE}")
+    assert kept and lost == len(line) and clean == f"{GOOD}\n\n{MORE}"
 
 
 def test_a_document_that_loses_most_of_its_text_goes():
@@ -126,10 +127,14 @@ def test_names_that_only_contain_a_furniture_word_lose_no_text(page):
     assert text.startswith(f"Mills\n\n{GOOD}") and ("Buy" in text) == ("modal" in page)
 
 
-@pytest.mark.parametrize("page", [None, "", "<", "<![foo[", "<a", "<!--", "<nav>never closed", "<p", "<div class='x>"])
+@pytest.mark.parametrize("page", [None, "", "<![foo[", "<a", "<!--", "<nav>never closed", "<p", "<div class='x>"])
 def test_odd_pages_give_no_text(page):
     assert html_text.main_text(page) == ""
 
 
+def test_a_lone_angle_bracket_is_text():
+    assert html_text.main_text("<") == "<"
+
+
 def test_an_open_menu_ends_where_the_article_begins():
     assert html_text.main_text("<nav>menu<article>Text.") == "Text."
