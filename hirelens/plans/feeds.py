@@ -19,7 +19,8 @@ from hirelens.functions.text import WS, squash
 from hirelens.operators import merge as mg
 from hirelens.operators.conform import conform_one, with_text_from_bounds
 from hirelens.operators.dedup import keep_first
-from hirelens.plans.common import conformed_feeds, log, prepared_stage, rules_from
+from hirelens.operators.suggest import nearest_keys
+from hirelens.plans.common import conformed_feeds, log, prepared_stage, reuse, rules_from
 from hirelens.sources import sinks, tables
 
 ORDER = ["source_rank", "seq"]
@@ -275,6 +276,17 @@ def unmapped_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.join(keys, "location", "left_anti").groupBy("source", "location").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def location_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For locations that the dictionary misses by at most two characters, its nearest keys.
+
+    Shows typos, missing commas and other capitals, so that the dictionary can be extended.
+    """
+    missed = reuse(unmapped_locations(spark, tables_dir).groupBy("location").agg(F.sum("rows").alias("rows")))
+    names = tables.read_locations(spark, tables_dir).select("raw", "name").distinct()
+    near = nearest_keys(missed, names, "location", "raw")
+    return near.join(names, "raw").join(missed, "location").select("location", "raw", "name", "edits", "rows")
+
+
 def salary_text_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary texts that pass the gate yet name no amount, or carry digits but read as negotiable."""
     df = conformed_feeds(spark, tables_dir)

@@ -40,3 +40,30 @@ m AS (SELECT *, max(fetched_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECED
 f AS (SELECT CAST(fetched_at AS DATE) AS day, coalesce(fetched_at < prior - INTERVAL 2 DAY, false) AS late FROM m)
 SELECT day, sum(CASE WHEN late THEN 0 ELSE 1 END)::BIGINT AS on_time, sum(CASE WHEN late THEN 1 ELSE 0 END)::BIGINT AS late
 FROM f GROUP BY day"""
+
+PAGE_AGE_AT_LISTING_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (seq) * FROM payloads),
+listed AS (
+  SELECT DISTINCT seq, fetched_at AS listed_at, unnest(regexp_extract_all(body, '/vacancy/([0-9]+)/', 1)) AS id
+  FROM p WHERE kind = 'listing'),
+pages AS (
+  SELECT regexp_replace(url, '/$', '') AS page, fetched_at, max(seq) AS seq FROM p WHERE kind = 'detail' GROUP BY ALL)
+SELECT l.seq, 'https://job-portal.example/vacancy/' || id || '/' AS url, listed_at, d.seq AS page_seq, d.fetched_at AS page_fetched_at,
+  (epoch_us(listed_at) - epoch_us(d.fetched_at)) // 86400000000 AS age_days
+FROM listed l ASOF LEFT JOIN pages d ON 'https://job-portal.example/vacancy/' || id = d.page AND l.listed_at >= d.fetched_at
+"""
+
+POSTING_LIFETIMES_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (seq) * FROM payloads WHERE kind IN ('detail', 'listing')),
+seen AS (
+  SELECT DISTINCT seq, fetched_at, unnest(regexp_extract_all(CASE kind WHEN 'detail' THEN url ELSE body END, '/vacancy/([0-9]+)/', 1)) AS id
+  FROM p),
+marked AS (
+  SELECT *, CASE WHEN fetched_at - lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at, seq) <= INTERVAL 30 DAYS THEN 0 ELSE 1 END AS opens
+  FROM seen),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY fetched_at, seq) AS period FROM marked)
+SELECT 'https://job-portal.example/vacancy/' || id || '/' AS link, period::BIGINT AS period, min(fetched_at) AS first_seen,
+  max(fetched_at) AS last_seen, count(*) AS sightings,
+  CASE WHEN (SELECT max(fetched_at) FROM p) > max(fetched_at) + INTERVAL 30 DAYS THEN max(fetched_at) + INTERVAL 30 DAYS END AS closed_at
+FROM numbered GROUP BY id, period
+"""

@@ -29,8 +29,8 @@ CASES = [
     )
 ] + [
     (landing, landing_sql, n)
-    for n in ("queue_detail_links", "upsert_detail_batch", "link_fetch_history", "payload_quality")
-] + [(streams, landing_sql, n) for n in ("stream_daily_fetch_counts", "stream_late_arrivals")]
+    for n in ("queue_detail_links", "upsert_detail_batch", "link_fetch_history", "payload_quality", "page_age_at_listing")
+] + [(streams, landing_sql, n) for n in ("stream_daily_fetch_counts", "stream_late_arrivals", "posting_lifetimes")]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
