@@ -1,6 +1,6 @@
 """The text-corpus jobs, one function per query, each taking ``(spark, tables_dir)``.
 
-They read ``documents``, ``labels``, ``pages`` and ``benchmark`` as Parquet from
+They read ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet from
 ``tables_dir``.  Vocabulary files come from the folder ``TOKENIZER_DIR`` names.
 """
 
@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.llm import decontaminate, html_text, pieces, quality, repeats, sharding, simhash, token_counts, toxicity
+from hirelens.llm import decontaminate, html_text, pieces, quality, repeats, sharding, simhash, text_quality, token_counts, toxicity, vector_codes
+from hirelens.sources.sinks import stored
 
 SHARD_BYTES = 64 << 20
 
@@ -68,3 +70,20 @@ def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page."""
     return html_text.extract_pages(table(spark, tables_dir, "pages"))
+
+
+def encode_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short code and error of every usable embedding, and the summed error of each label's embeddings."""
+    vectors = table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    codes = stored(vector_codes.encode_vectors(vectors, codebooks, ["vec_id", "label"]), "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones outside the held-out third."""
+    docs, held_out = table(spark, tables_dir, "documents"), text_quality.held_out()
+    model = text_quality.train(docs, table(spark, tables_dir, "labels").filter(~held_out))
+    return text_quality.score_documents(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
