@@ -116,9 +116,9 @@ def train(
     any labelled document every score is 0.5.
     """
     marks = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_class")).filter("_class in (0, 1)").dropna()
-    sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(marks, "_id", "left_semi")
-    chosen = marks.join(sample.select("_id"), "_id", "left_semi").orderBy(F.xxhash64("_id"), "_id").limit(max_documents)
-    texts = stored(sample.join(chosen, "_id"), "quality-sample")
+    chosen = marks.orderBy(F.xxhash64("_id"), "_id", "_class").limit(max_documents)
+    # At most max_documents rows, so the texts stay where they are.
+    texts = stored(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id"), "quality-sample")
 
     def start():
         def apply(texts):
@@ -127,7 +127,7 @@ def train(
 
         return apply
 
-    rows = map_texts(texts, "_text", ["_id", "_class"], [("features", "array<int>"), ("counts", "array<int>")], start).orderBy("_id").toArrow()
+    rows = map_texts(texts, "_text", ["_id", "_class"], [("features", "array<int>"), ("counts", "array<int>")], start).toArrow().sort_by("_id")
     if not rows.num_rows:
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
     columns = [[x.values.to_numpy() for x in rows.column(c)] for c in ("features", "counts")]
