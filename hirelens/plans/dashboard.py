@@ -19,6 +19,9 @@ from hirelens.functions.salary import coerce_bound
 from hirelens.operators import analysis as an
 from hirelens.operators.merge import classify_specialty
 from hirelens.operators.ranking import global_rank
+from hirelens.operators.search import build_index, search
+from hirelens.operators.sketches import daily_summaries, trailing
+from hirelens.operators.trends import level_periods
 from hirelens.plans.common import reuse, rules_from
 from hirelens.sources import sinks, tables
 
@@ -196,10 +199,11 @@ def specialty_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Analysis rows with a valid publication date, and its ``month``."""
+    """Analysis rows with a valid publication date, as ``day``, and its ``month``."""
     p = F.col("published_at")
     day = F.when(p.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(p, "yyyy-MM-dd"))
-    return analysis_rows(spark, tables_dir).withColumn("month", F.trunc(day, "month")).filter(F.col("month").isNotNull())
+    rows = analysis_rows(spark, tables_dir).withColumn("day", day)
+    return rows.withColumn("month", F.trunc("day", "month")).filter(F.col("month").isNotNull())
 
 
 def skill_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,3 +251,50 @@ def relabel_board(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def monthly_specialty_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _dated_rows(spark, tables_dir)
     return df.groupBy("month", "specialty").agg(F.count(F.lit(1)).alias("rows"), F.median("salary_mid").alias("median"))
+
+
+def salary_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings and median pay by board, specialty and location, with every subtotal.
+
+    ``level`` names the columns that a row is grouped by; the others are null.
+    Equal salaries of one group are counted before they are copied to the
+    eight levels.
+    """
+    by = ["source", "specialty", "loc_en"]
+    counts = analysis_rows(spark, tables_dir).groupBy(*by, "salary_mid").agg(F.count(F.lit(1)).alias("n"))
+    cube = counts.cube(*by).agg(
+        F.sum("n").alias("postings"), F.percentile("salary_mid", F.lit(0.5), F.col("n")).alias("median"),
+        *[F.grouping(c).alias(f"_{c}") for c in by])
+    level = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, c) for c in by])
+    return cube.filter("postings > 0").select(level.alias("level"), *by, "postings", "median")
+
+
+def salary_sketches(spark: SparkSession, tables_dir: str, days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Pay quartiles and number of employers per board over the trailing days, from stored daily summaries.
+
+    The summaries are stored as ``salary_summaries``, one per board and day.
+    """
+    path = sinks.table_dir(spark, "salary_summaries", out_dir)
+    summaries = daily_summaries(_dated_rows(spark, tables_dir))
+    if not sinks.write_table(summaries, path):
+        return trailing(summaries.limit(0), days)
+    return trailing(sinks.read_written(spark, path, "parquet", summaries.schema), days)
+
+
+def pay_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each specialty's monthly median pay kept one level."""
+    months = monthly_specialty_salary(spark, tables_dir).filter("median > 0")
+    return level_periods(months, "specialty", "month", "median").withColumnsRenamed(
+        {"from_": "from_month", "to_": "to_month", "points": "months"})
+
+
+#: Searches that job seekers often make.
+SEARCHES = ("Data Scientist", "Аналитик данных", "Backend разработчик", "C++", "Node.js", "React Native")
+
+
+def posting_search(spark: SparkSession, tables_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """The ten stored postings whose title and skills match each search text best."""
+    board = tables.read_board(spark, tables_dir)
+    index = build_index(board, "url", F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("skills", F.lit(""))))
+    found = search(index, searches).withColumnRenamed("id", "url")
+    return board.select("url", "title").join(F.broadcast(found), "url").select("search", "rank", "url", "title", "score")

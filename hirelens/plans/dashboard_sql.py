@@ -197,3 +197,28 @@ w AS (SELECT s.skill, s.postings, s.median_with,
        (SELECT quantile_cont(p.salary_mid, 0.5) FROM p WHERE NOT list_contains(p.toks, s.skill)) AS median_without
        FROM s)
 SELECT *, CASE WHEN median_without <> 0 THEN median_with / median_without END AS premium FROM w"""
+
+SALARY_CUBE_SQL = f"""WITH {ANALYSIS_CTE}
+SELECT concat_ws(',', CASE WHEN grouping(source) = 0 THEN 'source' END, CASE WHEN grouping(specialty) = 0 THEN 'specialty' END,
+                 CASE WHEN grouping(loc_en) = 0 THEN 'loc_en' END) AS level,
+       source, specialty, loc_en, count(*) AS postings, quantile_cont(salary_mid, 0.5) AS median
+FROM analysis GROUP BY CUBE (source, specialty, loc_en) HAVING count(*) > 0"""
+
+
+def _search_terms(text: str) -> str:
+    return f"list_filter(regexp_split_to_array(lower({text}), {_q(f'(?:{WS}|[,;|/()])+')}), lambda t: t <> '')"
+
+
+POSTING_SEARCH_SQL = f"""WITH asked AS (
+  SELECT search, unnest(list_distinct({_search_terms('search')})) AS term
+  FROM (SELECT unnest(['Data Scientist', 'Аналитик данных', 'Backend разработчик', 'C++', 'Node.js', 'React Native']) AS search)),
+texts AS (SELECT url, title, {_search_terms("coalesce(title, '') || ' ' || coalesce(skills, '')")} AS terms FROM board),
+size AS (SELECT count(*) AS n_all, avg(len(terms)) AS mean FROM texts),
+held AS (SELECT url, title, len(terms) AS size, unnest(terms) AS term FROM texts),
+f AS (SELECT url, title, size, term, count(*) AS f FROM held GROUP BY ALL),
+n AS (SELECT term, count(*) AS n FROM f GROUP BY term),
+scores AS (
+  SELECT search, url, title, round(sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean))), 6) AS score
+  FROM asked JOIN f USING (term) JOIN n USING (term), size GROUP BY ALL)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, url) AS INTEGER) AS rank, url, title, score
+FROM scores QUALIFY rank <= 10"""
