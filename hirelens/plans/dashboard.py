@@ -22,7 +22,8 @@ from hirelens.operators.ranking import global_rank
 from hirelens.operators.search import build_index, search
 from hirelens.operators.sketches import daily_summaries, trailing
 from hirelens.operators.trends import level_periods
-from hirelens.plans.common import reuse, rules_from
+from hirelens.plans.common import conformed_feeds, reuse, rules_from
+from hirelens.plans.feeds import BOARD_COLUMNS, merge_into
 from hirelens.sources import sinks, tables
 
 ANALYSIS_COLUMNS = (
@@ -138,6 +139,20 @@ def dashboard_report(
     return report(analysis_rows(spark, tables_dir, specialties, lo, hi))
 
 
+def dashboard_from_feeds(
+    spark: SparkSession, tables_dir: str, specialties: Sequence[str] = (), lo: float | None = None, hi: float | None = None,
+    fmt: str = "parquet", out_dir: str | None = None,
+) -> DataFrame:
+    """Merge the six feeds, store the postings as Parquet or CSV, and report on what was stored.
+
+    Without any posting left nothing is stored and the report is empty, also where older postings are.
+    """
+    path = sinks.table_dir(spark, f"dashboard_postings.{fmt}", out_dir)
+    merged, counts = merge_into(conformed_feeds(spark, tables_dir), rules_from(spark, tables_dir), path, fmt, BOARD_COLUMNS)
+    board = tables.read_postings(spark, path, fmt) if counts["unique_title_company"] else merged
+    return report(an.analysis_rows(board, tables.read_locations(spark, tables_dir), specialties, lo, hi))
+
+
 def salary_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = analysis_rows(spark, tables_dir)
     priced = F.coalesce((F.col("salary_min") > 0) | (F.col("salary_max") > 0), F.lit(False))

@@ -7,7 +7,7 @@ every chart's constant is a small aggregate over it.
 from __future__ import annotations
 
 from hirelens.functions.fields import SKILL_STOP_WORDS
-from hirelens.plans.feeds_sql import _bound, _location, _mid, _q, _strip
+from hirelens.plans.feeds_sql import MERGE_POSTINGS_SQL, _bound, _location, _mid, _q, _strip
 from hirelens.functions.text import WS
 
 
@@ -222,3 +222,7 @@ scores AS (
   FROM asked JOIN f USING (term) JOIN n USING (term), size GROUP BY ALL)
 SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, url) AS INTEGER) AS rank, url, title, score
 FROM scores QUALIFY rank <= 10"""
+
+
+#: The report with the merge's result in place of the stored board.
+DASHBOARD_FROM_FEEDS_SQL = DASHBOARD_REPORT_SQL.replace("WITH ", f"WITH board AS ({MERGE_POSTINGS_SQL}), ", 1)

@@ -144,9 +144,22 @@ def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> di
     return {s: read_feed(spark, tables_dir, s, fmt) for s in SOURCES}
 
 
+def read_postings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Merged postings as any job stored them, Parquet or CSV; ``published_at`` becomes text where it is a date."""
+    if fmt == "csv":
+        return spark.read.schema(BOARD_SCHEMA).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    try:
+        rows = spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], BOARD_SCHEMA)
+        raise
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in BOARD_SCHEMA.fields])
+
+
 def read_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored merged postings, one row per url."""
-    return read_table(spark, table_path(tables_dir, "board"), BOARD_SCHEMA)
+    return read_postings(spark, table_path(tables_dir, "board"))
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

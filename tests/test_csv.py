@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from hirelens.plans import feeds
+from hirelens.plans import dashboard, feeds
 from hirelens.plans.common import rules_from
 from hirelens.sources import sinks, tables
+from tests.compare import spark_rows
 
 
 def test_read_feed_csv(spark, scratch):
@@ -69,3 +70,10 @@ def test_csv_merge_equals_the_merge_of_stored_feeds(spark, sf0001, scratch):
     want = feeds.merged_postings(spark, sf0001)
     columns = ["url", "title", "salary_mid", "skills", "specialty", "published_at"]
     assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+
+
+def test_the_dashboard_reads_what_the_merge_stored_in_either_format(spark, sf0001, scratch):
+    want = spark_rows(dashboard.dashboard_from_feeds(spark, sf0001, lo=50_000, out_dir=scratch))
+    assert spark_rows(dashboard.dashboard_from_feeds(spark, sf0001, lo=50_000, fmt="csv", out_dir=scratch)) == want and len(want[1]) > 50
+    # No feeds, but postings of the run before in the same place.
+    assert dashboard.dashboard_from_feeds(spark, f"{scratch}/none", out_dir=scratch).count() == 0

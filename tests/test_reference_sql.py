@@ -26,7 +26,7 @@ CASES = [
         "top_specialties_by_median", "salary_box_by_specialty", "top_skills", "salary_by_source",
         "specialty_by_location", "skill_salary_premium", "skills_by_specialty", "skill_pairs", "company_hiring_ranking", "salary_bands",
         "location_pay_index", "specialty_share_by_source", "monthly_specialty_salary", "dashboard_report", "skill_trends",
-        "salary_cube", "posting_search",
+        "salary_cube", "posting_search", "dashboard_from_feeds",
     )
 ] + [
     (landing, landing_sql, n)
