@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -34,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold article text, and whole class names, ids and roles that say the same.
 FURNITURE = frozenset("nav footer aside form menu dialog header".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile|social|cookie|gdpr|user|post|google)[_-]?)?"
+    r"(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile|social|cookie|gdpr|user|reader|visitor|post|google)[_-]?)?"
     r"(?:nav(?:bar|igation)?|menus?|breadcrumbs?|header|masthead|banner|footer|side-?bar|ads?|advert(?:isement|ising|s)?|promo(?:tion|s)?"
     r"|sponsor(?:ed|s)?|cookies?|consent|gdpr|notices?|alert|pop-?up|modal|newsletter|subscribe|subscription|share|sharing|social|related"
     r"|recommend(?:ed|ations?)|comments?|respond|disqus|login|search|pagination|complementary|contentinfo)"
@@ -49,8 +50,8 @@ UNJUDGED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 WINDOW = 3
 #: Characters of running text in a window from which on the text has surged.
 SURGE = 80
-#: How much more a character counts inside <article> or <main> when stories are compared.
-MARKED = 2
+#: So many blocks of links in a row are a list of links, not part of a story.
+LINK_LIST = 3
 #: Elements that hold the blocks of one story together.
 BOXES = frozenset(("div", "article", "main", "td"))
 
@@ -166,6 +167,19 @@ def _one_story(lines: list[Line], a: tuple[int, int], b: tuple[int, int]) -> boo
     return 2 * running >= sum(len(x.text) for x in gap) and all(sum(x.plain for x in lines[i:j]) >= SURGE for i, j in (a, b))
 
 
+def _in_own_box(lines: list[Line], story: list[int]) -> list[int]:
+    """An unmarked story's lines: up to the last one in the box of its long blocks, without lists of links."""
+    long = [lines[i].boxes for i in story if lines[i].plain >= SURGE] or [lines[i].boxes for i in story if lines[i].plain]
+    box = tuple(commonprefix(long))
+    last = max(i for i in story if lines[i].boxes[: len(box)] == box)
+    kept: list[int] = []
+    for links, group in groupby((i for i in story if i <= last), lambda i: not lines[i].plain):
+        run = list(group)
+        if not links or len(run) < LINK_LIST and all(lines[i].boxes[: len(box)] == box for i in run):
+            kept += run
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The story's blocks joined by an empty line; empty when the page has none.
 
@@ -195,19 +209,25 @@ def _story(lines: list[Line]) -> str:
     if not places:  # a page too short to surge: all its running text
         return "\n\n".join(x.text for x in lines if x.plain)
 
-    # From a story's first surge to its last dive all running text stays, and link lines where the page marks its text.
     found = []
     for place, stories in places.items():
         for story in stories:
             inside = [i for i in range(story[0][0], story[-1][1]) if lines[i].place == place and lines[i].text]
-            found.append((place, sum(lines[i].plain for i in inside), [i for i in inside if lines[i].plain or any(place)]))
-    (article, main), _, best = max(found, key=lambda x: x[1] * (MARKED if any(x[0]) else 1))
+            if not any(place):
+                inside = _in_own_box(lines, inside)
+            found.append((place, sum(lines[i].plain for i in inside), inside))
+
+    def teaser(size: int, inside: list[int]) -> bool:
+        return size < SURGE or any(not lines[i].plain for i in inside)
+
+    # Text that the page marks as its story never loses to longer text outside, such as comments.
+    marked = [f for f in found if f[0][1] and f[1] or f[0][0] and not teaser(*f[1:])]
+    (article, main), _, best = max(marked or found, key=lambda x: x[1])
 
     def belongs(place: tuple[int, bool], size: int, inside: list[int]) -> bool:
         if article:
             return any(place)
-        teaser = size < SURGE or any(not lines[i].plain for i in inside)
-        return place[0] > 0 and not teaser and (main and place[1] or best[0] < inside[0] < best[-1])
+        return place[0] > 0 and not teaser(size, inside) and (main and place[1] or best[0] < inside[0] < best[-1])
 
     kept = sorted(i for place, size, inside in found if inside is best or belongs(place, size, inside) for i in inside)
     return "\n\n".join(lines[i].text for i in kept)

@@ -127,6 +127,19 @@ def test_names_that_only_contain_a_furniture_word_lose_no_text(page):
     assert text.startswith(f"Mills\n\n{GOOD}") and ("Buy" in text) == ("modal" in page)
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_marked_text_never_loses_to_longer_text_outside(tag):
+    outside = f"<p>{MORE} {GOOD}</p>" * 5
+    for name in ("reader-comments", "thoughts"):
+        assert html_text.main_text(f"<{tag}><p>{GOOD}</p><p>{MORE}</p></{tag}><div id='{name}'>{outside}</div>") == f"{GOOD}\n\n{MORE}"
+
+
+def test_a_story_keeps_its_links_and_ends_with_its_box():
+    story = f"<h2><a href=x>The mill</a></h2><p>{GOOD}</p><p><a href=y>A map of the river</a></p><p>{MORE}</p>"
+    page = f"<div>{story}</div><div>(c) 2024 The Mill Society</div>"
+    assert html_text.main_text(page) == f"The mill\n\n{GOOD}\n\nA map of the river\n\n{MORE}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<![foo[", "<a", "<!--", "<nav>never closed", "<p", "<div class='x>"])
 def test_odd_pages_give_no_text(page):
     assert html_text.main_text(page) == ""
