@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import decontaminate, html_text, pieces, quality, repeats, sharding, simhash, text_quality, token_counts, toxicity, vector_codes
-from hirelens.sources.sinks import stored
+from hirelens.sources.sinks import fresh_dir, stored
 
 SHARD_BYTES = 64 << 20
 
@@ -58,8 +58,10 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, none over 64 MiB of text."""
-    return sharding.assign_shards(table(spark, tables_dir, "documents"), SHARD_BYTES)
+    """Documents written in shards of at most 64 MiB of text, and which shard each is in, as read from there."""
+    written = sharding.write_shards(table(spark, tables_dir, "documents"), fresh_dir(spark, "shards"), SHARD_BYTES)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return written.select("doc_id", size.alias("n_bytes"), F.col("_shard").alias("shard"), F.length("_shard").alias("shard_depth"))
 
 
 def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

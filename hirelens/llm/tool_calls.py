@@ -8,7 +8,7 @@ orders the calls of a conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.sources.sinks import stored
@@ -38,19 +38,27 @@ def _levels(calls: DataFrame) -> DataFrame:
         count = n
 
 
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, integer, number, boolean, object, array or null."""
+    found = F.schema_of_variant(value)
+    return (
+        F.when(found.startswith("OBJECT"), "object").when(found.startswith("ARRAY"), "array").when(found == "VOID", "null")
+        .when(found.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number").when(found == "BIGINT", "integer").otherwise(F.lower(found)))
+
+
 def _argument_errors(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     """``call`` and sorted ``errors`` of calls whose arguments break their tool's schema."""
     view = calls.select("call", "name", F.try_parse_json("arguments").alias("parsed"))
-    # schema_of_variant writes an object as OBJECT<...>, and only objects have named arguments.
-    is_object = F.coalesce(F.schema_of_variant("parsed").startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(_json_type(F.col("parsed")) == "object", F.lit(False))  # only objects have named arguments
     arguments = calls.sparkSession.tvf.variant_explode(F.col("parsed").outer())
     given = view.filter(is_object).lateralJoin(arguments).select(
-        "call", "name", F.col("key").alias("param"), F.schema_of_variant("value").alias("found"))
+        "call", "name", F.col("key").alias("param"), _json_type(F.col("value")).alias("found"))
     asked = view.filter(is_object).select("call", "name").join(schemas.filter("required"), "name").select("call", "name", "param")
     typed = given.join(schemas, ["name", "param"], "left")
-    wrong = typed.filter(F.col("type").isNull() | (F.col("type") != F.col("found"))).select("call", F.when(
+    fits = (F.col("type") == F.col("found")) | (F.col("type") == "number") & (F.col("found") == "integer")
+    wrong = typed.filter(F.col("type").isNull() | ~fits).select("call", F.when(
         F.col("type").isNull(), F.concat(F.lit("unknown argument "), "param")
-    ).otherwise(F.concat("param", F.lit(" is "), F.lower("found"), F.lit(", not "), F.lower("type"))).alias("error"))
+    ).otherwise(F.concat("param", F.lit(" is "), "found", F.lit(", not "), "type")).alias("error"))
     missing = asked.join(given, ["call", "param"], "left_anti").select("call", F.concat(F.lit("missing argument "), "param").alias("error"))
     unread = view.filter(~is_object).select("call", F.lit("arguments are not a JSON object").alias("error"))
     tools = schemas.select("name").distinct()
@@ -64,12 +72,13 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text); ``results``:
     conv_id, call_id, turn, content, where conv_id may be left out if identifiers
     are unique over all conversations; ``schemas``: one row per tool and argument with
-    name, param, type (``STRING``, ``BIGINT``, ...) and required.
+    name, param, type (a JSON type: ``string``, ``integer``, ``number``, ``boolean``,
+    ``object``, ``array`` or ``null``) and required.
 
     Ordering a conversation by ``level``, ``turn``, ``call_id`` puts every call
     after those whose results it uses; ``level`` is null in a circle of
     references or after a missing call.  ``message`` is the call with its result as JSON
-    with sorted keys and no spaces.  An identifier used again keeps its first
+    with sorted keys and no spaces; arguments that are not JSON stay in it as text.  An identifier used again keeps its first
     call and first result by turn; ``repeats`` counts the further ones.  Rows
     without an identifier cannot be linked and are left out; a call without a
     result keeps a null one.
@@ -88,8 +97,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         first.join(answers, key, "left").join(_levels(first), "call", "left")
         .join(_argument_errors(first, schemas), "call", "left")
     )
-    arguments = F.try_parse_json("arguments")
-    message = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", "result"))
+    arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
+    message = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", "result"), {"ignoreNullFields": "false"})
     return linked.select(
         "conv_id", "level", "turn", "call_id", "name", message.alias("message"), F.col("result").isNotNull().alias("answered"),
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), "repeats")

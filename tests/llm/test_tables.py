@@ -160,13 +160,26 @@ def test_shards_fit_and_only_full_buckets_split(spark):
     assert sharding.assign_shards(docs.limit(0), 10).count() == 0
 
 
+def test_written_shards_hold_every_row_as_it_was(spark, scratch):
+    rows = [(i, "x" * (i % 90), "a") for i in range(200)] + [(7, "same" * 20, "b")] * 60 + [(None, "lost?", "c")] * 3 + [(None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    written = sharding.write_shards(docs, f"{scratch}/many", 1000)
+    got = written.collect()
+    assert sorted((tuple(r)[:3] for r in got), key=repr) == sorted(rows, key=repr)
+    placed = sharding.assign_shards(docs, 1000)
+    assert {r["_shard"] for r in got} and max(r[1] for r in written.groupBy("_shard").agg(F.sum(F.length("text"))).collect()) <= 1000
+    assert placed.count() == len(rows)
+    assert {r["_shard"] for r in sharding.write_shards(docs, f"{scratch}/one", 1 << 30).collect()} == {""}
+    assert sharding.write_shards(docs.limit(0), f"{scratch}/none", 10).count() == 0
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, 1, "a", "search", '{"query": "x", "limit": 3}'), (1, 3, "b", "search", '{"limit": "3", "query": "{{a}}"}'),
         (1, 2, "c", "search", '{"query": "{{b}}", "more": 1}'), (1, 5, "d", "search", '{"query": "{{e}}"}'),
         (1, 6, "e", "search", '{"query": "{{d}}"}'), (1, 7, "f", "none", "[1]"), (1, 8, "a", "search", "{}"), (1, 9, None, "search", "{}"),
     ]
-    schemas = spark.createDataFrame([("search", "query", "STRING", True), ("search", "limit", "BIGINT", False)],
+    schemas = spark.createDataFrame([("search", "query", "string", True), ("search", "limit", "integer", False)],
                                     "name string, param string, type string, required boolean")
     out = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
@@ -175,11 +188,25 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert {k: r["level"] for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "f": 0}
     assert got["a"]["message"] == '{"arguments":{"limit":3,"query":"x"},"id":"a","name":"search","result":"first"}'
     assert got["a"]["repeats"] == 1 and got["a"]["errors"] == []
-    assert got["b"]["errors"] == ["limit is string, not bigint"] and got["c"]["errors"] == ["unknown argument more"]
+    assert got["b"]["errors"] == ["limit is string, not integer"] and got["c"]["errors"] == ["unknown argument more"]
     assert got["f"]["errors"] == ["arguments are not a JSON object", "unknown tool"]
     assert json.loads(got["b"]["message"])["arguments"] == {"limit": "3", "query": "{{a}}"}
 
 
+def test_json_types_and_unreadable_arguments(spark):
+    # Tool calls made up for the test.
+    given = ['{"x": 1.5}', '{"x": 2}', '{"x": 1e300}', '{"x": "2"}', '{"x": null}', '{"x": [1]}', "{broken", None]
+    out = tool_calls.link_tool_calls(
+        spark.createDataFrame([(1, i, str(i), "scale", a) for i, a in enumerate(given)], "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([], "conv_id long, call_id string, turn int, content string"),
+        spark.createDataFrame([("scale", "x", "number", True)], "name string, param string, type string, required boolean"))
+    rows = out.orderBy("turn").collect()
+    unread = ["arguments are not a JSON object"]
+    assert [r["errors"] for r in rows] == [[], [], [], ["x is string, not number"], ["x is null, not number"], ["x is array, not number"], unread, unread]
+    messages = [json.loads(r["message"]) for r in rows]
+    assert all(m["result"] is None for m in messages) and messages[6]["arguments"] == "{broken" and messages[7]["arguments"] is None
+
+
 def test_conversations_may_number_their_calls_alike(spark):
     # Conversations made up for the test; the one without a number is told apart too.
     calls = [(c, i, f"call_{i}", "search", '{"query": "%s"}' % ("{{call_0}}" if i else c)) for c in (1, 2, None) for i in (0, 1)]
@@ -188,7 +215,7 @@ def test_conversations_may_number_their_calls_alike(spark):
         spark.createDataFrame([*calls, (3, 0, "call_1", "search", '{"query": "{{call_0}}", "x": 1}')],
                               "conv_id long, turn int, call_id string, name string, arguments string"),
         spark.createDataFrame(results, "conv_id int, call_id string, turn int, content string"),
-        spark.createDataFrame([("search", "query", "STRING", True)], "name string, param string, type string, required boolean"))
+        spark.createDataFrame([("search", "query", "string", True)], "name string, param string, type string, required boolean"))
     got = {(r["conv_id"], r["call_id"]): (r["level"], json.loads(r["message"]).get("result"), r["errors"], r["repeats"]) for r in out.collect()}
     want = {(c, f"call_{i}"): (i, f"{c} {i}", [], 0) for c in (1, 2, None) for i in (0, 1)}
     assert got == want | {(3, "call_1"): (None, None, ["unknown argument x"], 0)}
