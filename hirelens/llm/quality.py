@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from hirelens.llm.arrow import map_texts
 from hirelens.session import ship_package
 
-#: Marks that end a sentence, and closing marks that may follow them.
-SENTENCE_END = re.compile(r"[.!?…。！？:;][\"'»”’)\]]*(?:\s|$)")
+#: Marks that end a sentence in Latin, Chinese, Indian, Arabic, Armenian and Ethiopic text, and closing marks that may follow them.
+SENTENCE_END = re.compile(r"[.!?…。！？:;।॥؟۔։።][\"'»”’)\]]*(?:\s|$)")
 SEPARATORS = re.compile(r"\s(?:\||»|›|•|·|>|::)(?:\s|$)")
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies"

@@ -50,6 +50,15 @@ def test_lines_that_are_no_text_are_cut_and_prose_stays(line):
     assert kept and lost == len(line) and clean == f"{GOOD}\n\n{MORE}"
 
 
+@pytest.mark.parametrize("text", [
+    "हमारा गाँव एक छोटी नदी के किनारे बसा है।\nयहाँ के लोग सुबह जल्दी उठकर खेतों में काम करते हैं।",
+    "هل زرت السوق القديم في وسط المدينة؟\nيفتح التجار أبوابهم كل صباح قبل أن ترتفع الشمس.",
+])
+def test_sound_texts_in_other_scripts_are_kept_whole(text):
+    *_, kept, lost, clean = quality.judge(text)
+    assert kept and lost == 0 and clean == text
+
+
 def test_a_document_that_loses_most_of_its_text_goes():
     assert not quality.judge(GOOD + "\n" + "\n".join(f"Item {i} | size {i} | price {i} | buy" for i in range(9)))[6]
     assert quality.judge(None)[:7] == (0, 0, 0, 0, 0, True, False)
