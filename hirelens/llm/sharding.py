@@ -85,5 +85,6 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int, id_col: str = "doc_
     """
     placed = _placed(docs, max_bytes, id_col, text_col, docs.columns).drop("_bytes", "_depth")
     # A letter in front keeps the bits text, and the folder of a single shard named.
-    placed.withColumn("_shard", F.concat(F.lit("b"), "_shard")).repartition("_shard").write.partitionBy("_shard").parquet(path)
+    placed.withColumn("_shard", F.concat(F.lit("b"), "_shard")).repartition("_shard").write.partitionBy("_shard").option(
+        "compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_shard", F.substring("_shard", 2, BITS))
