@@ -4,17 +4,20 @@ The automaton reports, at every position, all vocabulary pieces that end
 there.  The pass keeps the best way to reach each position: for a merge-ranked
 vocabulary exactly one last piece is right, namely the one that stands beside
 the best piece before it without the merge ranks joining them differently.  So
-one sweep over the text gives the same pieces as running all merges.
+one sweep over the text gives the same pieces as running all merges.  For a
+vocabulary of scored pieces it is the piece that gives the highest sum of scores.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cached_property
 
 import ahocorasick
 import sentencepiece
 from pyspark.sql import DataFrame
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from hirelens.llm.arrow import map_texts
 
@@ -23,6 +26,10 @@ MARK = "▁"
 UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Distinct words and piece pairs a task remembers before it starts afresh; bounds memory, never results.
 REMEMBERED = 300_000
+#: What a character outside the vocabulary costs beyond the lowest piece score, as the library sets it.
+UNKNOWN_PENALTY = 10.0
+#: What decoding writes for the unknown piece, and the byte, never part of a text, that holds its place until then.
+UNKNOWN_TEXT, UNKNOWN_BYTE = " ⁇ ".encode(), b"\xff"
 
 
 class PieceCodec(dict):
@@ -149,23 +156,103 @@ class PieceCodec(dict):
         return text[1:] if text.startswith(" ") else text
 
 
+class ScoredPieceCodec:
+    """Encoder and decoder of a unigram vocabulary: the pieces of a text are those with the highest sum of scores.
+
+    Each position keeps the best sum that reaches it, in single precision like
+    the library, so that long texts give the same pieces.  The longest piece
+    wins a tie.
+    """
+
+    def __init__(self, model: bytes):
+        parsed = model_format.ModelProto.FromString(model)
+        kind = model_format.ModelProto.SentencePiece
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.rules = parsed.normalizer_spec
+        self.unknown_id = self.library.unk_id()
+        self.byte_ids: dict[int, int] = {}
+        self.bytes_of: list[bytes] = []
+        normal = [p.score for p in parsed.pieces if p.type == kind.NORMAL] or [0.0]
+        self.automaton = ahocorasick.Automaton()
+        letters, used = set(), set()
+        for i, p in enumerate(parsed.pieces):
+            if p.type == kind.BYTE:
+                self.byte_ids[int(p.piece[3:5], 16)] = i
+                self.bytes_of.append(bytes([int(p.piece[3:5], 16)]))
+                continue
+            self.bytes_of.append({kind.CONTROL: b"", kind.UNKNOWN: UNKNOWN_BYTE}.get(p.type, p.piece.replace(MARK, " ").encode("utf-8")))
+            if p.type in (kind.NORMAL, kind.USER_DEFINED):
+                given = p.type == kind.USER_DEFINED
+                score = len(p.piece.encode("utf-8")) * max(normal) - 0.1 if given else p.score
+                self.automaton.add_word(p.piece, (len(p.piece), score, i))
+                used.update(p.piece)
+                if len(p.piece) == 1:
+                    letters.add(p.piece)
+        #: Stands for all characters that no piece holds.
+        self.stranger = next(c for c in map(chr, range(len(used) + 1)) if c not in used)
+        for c in used - letters | {self.stranger}:
+            self.automaton.add_word(c, (1, min(normal) - UNKNOWN_PENALTY, None))
+        self.automaton.make_automaton()
+        self.strange = re.compile("[^" + "".join(map(re.escape, used)) + "]") if used else re.compile("(?s:.)")
+
+    def encode(self, text: str) -> list[int]:
+        text = self.library.normalize(text)
+        best = array("f", [0.0]) + array("f", [float("-inf")]) * len(text)
+        last: list[tuple] = [()] * (len(text) + 1)
+        for end, found in self.automaton.iter(self.strange.sub(self.stranger, text)):
+            score = best[end + 1 - found[0]] + found[1]
+            if score > best[end + 1]:
+                best[end + 1], last[end + 1] = score, found
+        ids: list[int] = []
+        at, after_unknown = len(text), False
+        while at:
+            size, _, piece = last[at]
+            at -= size
+            if piece is not None:
+                ids.append(piece)
+            elif self.byte_ids:
+                ids += [self.byte_ids[b] for b in reversed(text[at].encode("utf-8"))]
+            elif not after_unknown:  # neighbouring unknown characters are one piece
+                ids.append(self.unknown_id)
+            after_unknown = piece is None
+        ids.reverse()
+        return ids
+
+    def decode(self, ids: list[int]) -> str:
+        text = b"".join(map(self.bytes_of.__getitem__, ids))
+        if self.rules.remove_extra_whitespaces:
+            text = text.lstrip(b" ")
+        elif self.rules.add_dummy_prefix:
+            text = text.removeprefix(b" ")
+        return text.replace(UNKNOWN_BYTE, UNKNOWN_TEXT).decode("utf-8", "replace")
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
 
 
+def codec_of(model: bytes) -> PieceCodec | ScoredPieceCodec:
+    """The codec for a model file's kind of vocabulary; ``ValueError`` for those that only split words or characters."""
+    kinds = model_format.TrainerSpec
+    kind = model_format.ModelProto.FromString(model).trainer_spec.model_type
+    if kind not in (kinds.BPE, kinds.UNIGRAM):
+        raise ValueError(f"cannot encode with a vocabulary of type {kinds.ModelType.Name(kind)}")
+    return PieceCodec(model) if kind == kinds.BPE else ScoredPieceCodec(model)
+
+
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``token_ids``, ``n_tokens`` and ``round_trip`` for every document.
 
     The ids are those of the ``sentencepiece`` library without begin or end
-    pieces.  ``round_trip`` tells whether decoding them gives the text back;
-    only a text that holds the space mark itself does not.  Null and empty
-    texts have no ids.
+    pieces.  ``round_trip`` tells whether decoding them gives the text back:
+    not for a text that holds the space mark itself, nor where the model
+    rewrites texts or lacks a character.  Null and empty texts have no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def start():
-        codec = PieceCodec(shared.value)
+        codec = codec_of(shared.value)
 
         def apply(texts):
             texts = [t or "" for t in texts]
@@ -182,7 +269,7 @@ def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id"
     shared = encoded.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def start():
-        codec = PieceCodec(shared.value)
+        codec = codec_of(shared.value)
         return lambda lists: [[codec.decode(i or []) for i in lists]]
 
     return map_texts(encoded, ids_col, [id_col], [("text", "string")], start)

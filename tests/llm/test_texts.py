@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
 
 from hirelens.llm import html_text, pieces, quality, token_counts
@@ -92,6 +93,57 @@ def test_pieces_equal_the_library_and_decode_back(codec, text):
     assert own.decode(ids) == text.replace(pieces.MARK, " ")
 
 
+def scored_model(scores: dict[str, float], byte_pieces: bool, **rules) -> bytes:
+    """A small unigram vocabulary made up for the test."""
+    model = model_format.ModelProto()
+    kind = model_format.ModelProto.SentencePiece
+    for piece, which in [("<unk>", kind.UNKNOWN), ("<s>", kind.CONTROL), ("</s>", kind.CONTROL)]:
+        model.pieces.add(piece=piece, type=which)
+    for b in range(256 * byte_pieces):
+        model.pieces.add(piece=f"<0x{b:02X}>", type=kind.BYTE)
+    for piece, score in scores.items():
+        model.pieces.add(piece=piece, score=score, type=kind.USER_DEFINED if piece == "b½" else kind.NORMAL)
+    model.trainer_spec.model_type = model_format.TrainerSpec.UNIGRAM
+    model.trainer_spec.byte_fallback = byte_pieces
+    for name, value in rules.items():
+        setattr(model.normalizer_spec, name, value)
+    return model.SerializeToString()
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    scores=st.dictionaries(st.text(st.sampled_from("abcé▁"), min_size=1, max_size=4) | st.just("b½"),
+                           st.sampled_from([-1.0, -2.0, -2.5, -3.7, -6.1]), min_size=1, max_size=25),
+    texts=st.lists(st.text(st.sampled_from("aabbccé ½中😀\n"), max_size=40), max_size=4),
+    repeat=st.sampled_from([1, 50]), byte_pieces=st.booleans(), squeeze=st.booleans(), prefix=st.booleans(),
+)
+def test_scored_pieces_equal_the_library(scores, texts, repeat, byte_pieces, squeeze, prefix):
+    model = scored_model({"c": -2.0} | scores, byte_pieces, remove_extra_whitespaces=squeeze, add_dummy_prefix=prefix)
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.codec_of(model)
+    for text in texts:
+        ids = own.encode(text * repeat)
+        assert ids == library.encode(text * repeat)
+        assert own.decode(ids) == library.decode(ids)
+
+
+def test_a_scored_vocabulary_encodes_a_table(spark, scratch):
+    path = f"{scratch}/small.model"
+    with open(path, "wb") as f:
+        f.write(scored_model({"▁": -2.0, "a": -2.0, "b": -2.0, "▁ab": -3.0}, True, remove_extra_whitespaces=False))
+    docs = spark.createDataFrame([(1, "ab  ba"), (2, None), (3, ""), (None, "é"), (1, "ab  ba")], "doc_id long, text string")
+    encoded = pieces.encode_documents(docs, path)
+    assert all(r["round_trip"] for r in encoded.collect())
+    assert sorted(r["text"] for r in pieces.decode_documents(encoded, path).collect()) == ["", "", "ab  ba", "ab  ba", "é"]
+    assert pieces.encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_other_kinds_of_vocabulary_are_refused():
+    model = model_format.ModelProto.FromString(scored_model({"a": -1.0}, False))
+    model.trainer_spec.model_type = model_format.TrainerSpec.WORD
+    with pytest.raises(ValueError, match="WORD"):
+        pieces.codec_of(model.SerializeToString())
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
 <div id="top-menu"><a href="/">Home</a> <a href="/b">B</a></div><nav><ul><li>x<li>y</ul></nav>%s
 <section class="comments"><p>I disagree with all of this, and I have a lot to say about the matter at hand.</p></section>
