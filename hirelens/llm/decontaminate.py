@@ -6,10 +6,15 @@ for the whole name.  Template windows are joined by
 hash.  A re-parameterised copy keeps the template and swaps the values, each
 for the same other value throughout.  Where the values facing each other do not
 map like that, the windows that hold them do not count.
+
+A template of fewer words than a window would fit too many texts, so such short
+items are looked for word by word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ UNITS = (
 ).split()
 SINGULAR = {u: u[:-1] for u in UNITS if u.endswith("s") and u[:-1] in UNITS} | {"feet": "foot", "inches": "inch"}
 WINDOW = 5
+#: Items of fewer words are no sentence; they only match a document that consists of them.
+SHORTEST = 3
 #: Share of an item's template windows that a document must repeat.
 MIN_SHARE = 0.8
 
@@ -50,27 +57,38 @@ def template(words: Column) -> Column:
     return F.transform(words, typed)
 
 
-def _starts(words: Column) -> Column:
-    """First positions of all windows; a shorter text is one window, an empty one none."""
-    last = F.greatest(F.size(words) - WINDOW + 1, F.lit(1))
-    return F.when(F.size(words) > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def _starts(words: Column, length: int, alone: bool) -> Column:
+    """First positions of all windows of ``length`` words; if ``alone``, only of a text that is one such window."""
+    fits = F.size(words) == length if alone else F.size(words) >= length
+    return F.when(fits, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _windows(words: Column, placed: Column, short: Sequence[int], within: int, window: Callable[[Column, Column, int], Column]) -> Column:
+    """``window(source, start, length)`` of every template window, and of the word windows of the lengths ``short``.
+
+    Word windows of fewer than ``within`` words are not cut from longer texts.
+    """
+    def of(source: Column, length: int, alone: bool = False) -> Column:
+        return F.transform(_starts(source, length, alone), lambda i: window(source, i, length))
+
+    return F.concat(of(placed, WINDOW), *[of(words, n, n < within) for n in short])
 
 
-def window_hashes(text: Column) -> Column:
-    """The hash of every template window of a text."""
-    return let(tokens(text), lambda w: let(template(w), lambda t: F.transform(
-        _starts(t), lambda i: F.xxhash64(F.slice(t, i, WINDOW)))))
+def window_hashes(text: Column, short: Sequence[int] = (), within: int = SHORTEST) -> Column:
+    """The hash of every window of a text."""
+    return let(tokens(text), lambda w: let(template(w), lambda t: _windows(
+        w, t, short, within, lambda source, i, n: F.xxhash64(F.slice(source, i, n)))))
 
 
-def windows(text: Column) -> Column:
-    """Every template window of a text: position, hash, and the values behind its placeholders (null elsewhere)."""
+def windows(text: Column, short: Sequence[int] = (), within: int = SHORTEST) -> Column:
+    """Every window of a text: position, hash, and the values behind its placeholders (null elsewhere)."""
     singular = F.create_map(*[F.lit(x) for pair in SINGULAR.items() for x in pair])
 
     def of(w: Column, t: Column) -> Column:
         values = F.transform(w, lambda x, i: F.when(F.get(t, i) == NAME, F.regexp_replace(x, r"[^\p{L}]+", " ")).when(
             F.get(t, i) == UNIT, F.coalesce(F.element_at(singular, x), x)).when(F.get(t, i) == NUMBER, x))
-        return let(values, lambda v: F.transform(_starts(t), lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(t, i, WINDOW)).alias("hash"), F.slice(v, i, WINDOW).alias("values"))))
+        return let(values, lambda v: _windows(w, t, short, within, lambda source, i, n: F.struct(
+            i.alias("at"), F.xxhash64(F.slice(source, i, n)).alias("hash"), F.slice(v, i, n).alias("values"))))
 
     return let(tokens(text), lambda w: let(template(w), lambda t: of(w, t)))
 
@@ -104,22 +122,25 @@ def contaminated(
     Windows whose values clash do not count toward ``share``; values are
     compared along one alignment of document and item at a time, so a document
     may repeat an item twice with different values.  Where alignments differ on
-    a window, the one with most windows left decides, or those without a clash.  Null and empty texts on
-    either side match nothing; repeated rows do not change the result.
+    a window, the one with most windows left decides, or those without a clash.
+    An item of three or four words is found where a document holds the same words in a row, a shorter one where it is
+    the whole document.  Null and empty texts on either side match nothing; repeated rows do not change the result.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(windows(F.col(item_text_col))).alias("w")).select(
+    item_words = F.size(tokens(F.col(item_text_col)))
+    short = sorted(r[0] for r in benchmark.select(item_words).filter(item_words.between(1, WINDOW - 1)).distinct().collect())
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.explode(windows(F.col(item_text_col), short, WINDOW)).alias("w")).select(
         "item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"), F.col("w.values").alias("item_values")).distinct()
     needed = items.groupBy("item_id").agg(
         F.count_distinct("hash").alias("windows"), F.count_distinct("item_at").alias("places"))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
     hashes = items.select("item_id", "hash").distinct()
-    touched = texts.select("_id", F.explode(window_hashes(F.col("_text"))).alias("hash")).join(hashes, "hash")
+    touched = texts.select("_id", F.explode(window_hashes(F.col("_text"), short)).alias("hash")).join(hashes, "hash")
     likely = touched.groupBy("_id", "item_id").agg(F.count_distinct("hash").alias("found")).join(needed, "item_id").filter(
         F.col("found") >= min_share * F.col("windows")).select("_id", "item_id")
 
     near = texts.join(likely.select("_id").distinct(), "_id", "left_semi").select(
-        "_id", F.explode(windows(F.col("_text"))).alias("w")).select("_id", "w.*")
+        "_id", F.explode(windows(F.col("_text"), short)).alias("w")).select("_id", "w.*")
     facing = near.join(items, "hash").join(likely, ["_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
     aligned = facing.groupBy("_id", "item_id", "shift").agg(
         F.collect_set(F.struct("item_at", "hash", "item_values", "values")).alias("facing"))

@@ -135,6 +135,14 @@ def test_a_clash_costs_only_the_windows_that_hold_it(spark):
     assert found_in(spark, item, item.replace("3 more", "8 more"), item.replace("3", "8")) == {0, 1}
 
 
+def test_short_items_are_found_word_by_word(spark):
+    page = "The quiz began at eight. {} Nobody in the room had an answer, so the next round began."
+    texts = [page.format("Who wrote Hamlet?"), page.format("Who wrote Emma?"), "who wrote\nHamlet", "Who wrote Hamlet", "", None]
+    assert found_in(spark, "Who wrote Hamlet?", *texts) == {0, 3}
+    assert found_in(spark, "Name 4 rivers.", page.format("Name 4 rivers!"), page.format("Name 5 rivers!"), "4 rivers") == {0}
+    assert found_in(spark, "Hamlet", *texts, "Hamlet.", "Hamlet Hamlet") == {6}
+
+
 def test_values_must_map_one_to_one(spark):
     item = "add 1 to 2 then add 3 to 4 then add 1 to 2 again and once more add 3 to 4 and stop"
     same = item.translate(str.maketrans("1234", "5678"))
