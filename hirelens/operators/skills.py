@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions import fields as fld
+from hirelens.operators.ranking import running_total
 
 
 def distinct_tokens(df: DataFrame, key: str = "url") -> DataFrame:
@@ -58,9 +59,7 @@ def premium(rows: DataFrame, min_postings: int = 1, buckets: int = 1024) -> Data
 
     width = max(1, -(-n // buckets))
     values = post.groupBy("salary_mid").agg(F.count(F.lit(1)).alias("cnt"))
-    values = values.withColumn("cum_le", F.sum("cnt").over(Window.orderBy("salary_mid"))).withColumn(
-        "cum_before", F.col("cum_le") - F.col("cnt")
-    )
+    values = running_total(values, [F.col("salary_mid")], "cnt", "cum_le").withColumn("cum_before", F.col("cum_le") - F.col("cnt"))
     by_bucket = values.select(
         F.col("salary_mid").alias("v"), "cum_before", "cum_le",
         F.explode(F.sequence(F.floor(F.col("cum_before") / width), F.floor((F.col("cum_le") - 1) / width))).alias("b"),
