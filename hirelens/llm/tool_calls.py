@@ -1,9 +1,8 @@
 """Tool calls of chat transcripts, linked to their results and written as canonical JSON.
 
 A call and its result are separate messages that share an identifier within
-their conversation.  A call
-may use earlier results by writing ``{{identifier}}`` in its arguments, which
-orders the calls of a conversation.
+their conversation.  A call may use earlier results by writing
+``{{identifier}}`` in its arguments, which orders the calls of a conversation.
 """
 
 from __future__ import annotations
@@ -14,28 +13,73 @@ from pyspark.sql import functions as F
 from hirelens.sources.sinks import stored
 
 REFERENCE = r"\{\{([^{}]+)\}\}"
+LONGEST = 1 << 40
 
 
 def _levels(calls: DataFrame) -> DataFrame:
     """``call`` and ``level``: 0 without references, else one more than the highest level referred to.
 
     Calls that refer to each other in a circle, or to no known call, get no row.
-    Takes one round for each link of the longest chain of references.
+    A call's level is the longest of its ways down.  Each round, a way to a call
+    with a single open way goes on along it, which doubles its reach: a chain
+    of a thousand calls takes ten rounds.  No call ever gets more ways than references.
     """
     needs = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))))
     links = stored(calls.select("call", "conv_id", needs.alias("needs")).select(
         "call", F.struct("conv_id", F.col("needs").alias("call_id")).alias("needs")), "call-links")
-    known = calls.join(links, "call", "left_anti").select("call", F.lit(0).alias("level"))
-    count = -1
+    free = calls.join(links, "call", "left_anti").select("call", F.lit(0).alias("level"))
+    # A way is open while ``needs`` names the call it leads to; a finished one has none, and its length is final.
+    ways = links.join(free.withColumnRenamed("call", "needs"), "needs", "left").select(
+        "call", F.when(F.col("level").isNull(), F.col("needs")).alias("needs"), F.lit(1).cast("long").alias("length"))
+    before = -1
     while True:
-        resolved = links.join(known.withColumnRenamed("call", "needs"), "needs", "left").groupBy("call").agg(
-            (F.max("level") + 1).alias("level"), F.count_if(F.col("level").isNull()).alias("open")
-        ).filter("open = 0").select("call", "level")
-        resolved = stored(resolved, "call-levels")
-        known = known.filter("level = 0").union(resolved)
-        if (n := resolved.count()) == count:
-            return known
-        count = n
+        ways = stored(ways.groupBy("call", "needs").agg(F.max("length").alias("length")), "call-ways")
+        done = F.col("needs").isNull()
+        ends = ways.groupBy("call").agg(
+            F.count("needs").alias("open"), F.coalesce(F.max(F.when(done, F.col("length"))), F.lit(0)).alias("level"),
+            F.max("needs").alias("next"), F.max(F.when(~done, F.col("length"))).alias("further"))
+        solved, left = ends.agg(F.count_if(F.col("open") == 0), F.count_if(F.col("open") > 0)).first()
+        if left == 0 or solved == before:
+            return free.union(ends.filter("open = 0").select("call", F.col("level").cast("int")))
+        before = solved
+        reached = ends.filter("open < 2").withColumnRenamed("call", "needs")
+        way = F.struct("needs", "length")
+        finished = F.struct(F.lit(None).cast(ways.schema["needs"].dataType).alias("needs"), (F.col("length") + F.col("level")).alias("length"))
+        # Ways round a circle grow without end; the bound keeps their lengths from overflowing.
+        onward = F.struct(F.col("next").alias("needs"), F.least(F.col("length") + F.col("further"), F.lit(LONGEST)).alias("length"))
+        ways = ways.join(reached, "needs", "left").select("call", F.explode(
+            F.when(F.col("open").isNull(), F.array(way)).when(F.col("open") == 0, F.array(finished)).otherwise(F.array(finished, onward))
+        ).alias("way")).select("call", "way.*")
+
+
+def _plain_number(number: Column) -> Column:
+    """A number's text without exponent or trailing zeros: ``1.5E3`` gives ``1500``, ``2.0`` gives ``2``."""
+    sign, whole = F.regexp_extract(number, "^-?", 0), F.regexp_extract(number, "^-?([0-9]+)", 1)
+    part = F.regexp_extract(number, r"\.([0-9]*?)0*(E|$)", 1)
+    shift = F.coalesce(F.regexp_extract(number, "E(.+)", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(F.when(shift < 0, F.repeat(F.lit("0"), -shift)).otherwise(""), whole, F.rpad(part, F.greatest(F.length(part), shift), "0"))
+    point = F.length(whole) + F.greatest(shift, F.lit(0))
+    rest = F.substring(digits, point + 1, F.length(digits))
+    text = F.concat(sign, F.substring(digits, F.lit(1), point), F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    return F.when(text == "-0", "0").otherwise(text)
+
+
+def _one_form_of_numbers(text: Column) -> Column:
+    """JSON text whose equal numbers are written alike; strings in it stay as they are.
+
+    JSON text holds no raw control characters, so two of them can stand for the
+    escaped backslash and quote while the text is cut at its quotes.
+    """
+    parts = F.split(F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02")), '"')
+    numbers = F.lit("[-+.0-9E]+|[^-+.0-9E]+")
+
+    def outside(part: Column) -> Column:
+        tokens = F.regexp_extract_all(part, numbers, F.lit(0))
+        return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+
+    joined = F.array_join(F.transform(parts, lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part)), '"')
+    changed = F.replace(F.replace(joined, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(text.rlike("[0-9]E-?[0-9]|[0-9][.]0|-0"), changed).otherwise(text)
 
 
 def _json_type(value: Column) -> Column:
@@ -78,7 +122,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     Ordering a conversation by ``level``, ``turn``, ``call_id`` puts every call
     after those whose results it uses; ``level`` is null in a circle of
     references or after a missing call.  ``message`` is the call with its result as JSON
-    with sorted keys and no spaces; arguments that are not JSON stay in it as text.  An identifier used again keeps its first
+    with sorted keys, no spaces, and numbers without exponents
+    or trailing zeros; arguments that are not JSON stay in it as text.  An identifier used again keeps its first
     call and first result by turn; ``repeats`` counts the further ones.  Rows
     without an identifier cannot be linked and are left out; a call without a
     result keeps a null one.
@@ -100,5 +145,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
     message = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", "result"), {"ignoreNullFields": "false"})
     return linked.select(
-        "conv_id", "level", "turn", "call_id", "name", message.alias("message"), F.col("result").isNotNull().alias("answered"),
+        "conv_id", "level", "turn", "call_id", "name", _one_form_of_numbers(message).alias("message"), F.col("result").isNotNull().alias("answered"),
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), "repeats")

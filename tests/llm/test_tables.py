@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm import decontaminate, repeats, sharding, simhash, tool_calls, toxicity
 from hirelens.operators.graph import connected_components
+from hirelens.sources.sinks import stored
 
 
 def components(nodes, edges):
@@ -215,6 +216,57 @@ def test_json_types_and_unreadable_arguments(spark):
     assert all(m["result"] is None for m in messages) and messages[6]["arguments"] == "{broken" and messages[7]["arguments"] is None
 
 
+def levels(spark, needs):
+    """Levels of calls made up for the test, each with the calls whose results it uses."""
+    calls = [(1, i, f"c{i}", " ".join("{{c%s}}" % n for n in wanted)) for i, wanted in needs.items()]
+    df = spark.createDataFrame(calls, "conv_id long, turn int, call_id string, arguments string").withColumn("call", F.struct("conv_id", "call_id"))
+    return {int(r["call"]["call_id"][1:]): r["level"] for r in tool_calls._levels(df).collect()}
+
+
+def brute_levels(needs):
+    known, size = {}, -1
+    while len(known) > size:
+        size = len(known)
+        known |= {c: max((known[n] + 1 for n in wanted), default=0) for c, wanted in needs.items() if all(n in known for n in wanted)}
+    return known
+
+
+def test_long_chains_are_ordered_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    chain = {i: [i - 1] if i else [] for i in range(1000)}
+    assert levels(spark, chain) == {i: i for i in chain}
+    assert len(rounds) <= 13
+    assert levels(spark, {i: {i - 1, 0} if i else set() for i in range(300)}) == {i: i for i in range(300)}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_levels_equal_brute_force(spark, seed):
+    rng = random.Random(seed)
+    n = 60
+    # Mostly earlier calls; a few later ones make circles, and calls from 60 on do not exist.
+    needs = {i: {rng.randrange(n + 2) if rng.random() < 0.04 else rng.randrange(max(i - 4, 0), i) for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))} if i else set()
+             for i in range(n)}
+    assert levels(spark, needs) == brute_levels(needs)
+
+
+def test_equal_numbers_are_written_alike(spark):
+    # Arguments made up for the test.
+    same = [["1", "1.0", "1e0", "10E-1"], ["100", "1e2", "100.00"], ["1.5e10", "15000000000"], ["0.00000025", "2.5e-7"], ["-1234.5", "-1.2345e3"],
+            ["0", "-0.0", "0e5"], ["1e300", "1" + "0" * 300], ["1.25e-30", "0." + "0" * 29 + "125"], ["12345678901234567890"], ["-0.001", "-1e-3"]]
+    given = [(g, f'{{"x": [{n}, {{"y": {n}}}], "s": "1.0 1e2 \\\\ \\" :1.0,"}}') for g, forms in enumerate(same) for n in forms]
+    out = tool_calls.link_tool_calls(
+        spark.createDataFrame([(g, i, "a%s" % i, "t", a) for i, (g, a) in enumerate(given)], "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([], "conv_id long, call_id string, turn int, content string"),
+        spark.createDataFrame([], "name string, param string, type string, required boolean"))
+    seen = {}
+    for r in out.collect():
+        arguments = json.loads(r["message"])["arguments"]
+        assert arguments["s"] == '1.0 1e2 \\ " :1.0,' and arguments["x"][0] == pytest.approx(float(same[r["conv_id"]][0]), rel=1e-15)
+        seen.setdefault(r["conv_id"], set()).add(r["message"].split('"id"')[0])
+    assert [len(seen[g]) for g in range(len(same))] == [1] * len(same)
+
+
 def test_conversations_may_number_their_calls_alike(spark):
     # Conversations made up for the test; the one without a number is told apart too.
     calls = [(c, i, f"call_{i}", "search", '{"query": "%s"}' % ("{{call_0}}" if i else c)) for c in (1, 2, None) for i in (0, 1)]
