@@ -226,3 +226,13 @@ FROM scores QUALIFY rank <= 10"""
 
 #: The report with the merge's result in place of the stored board.
 DASHBOARD_FROM_FEEDS_SQL = DASHBOARD_REPORT_SQL.replace("WITH ", f"WITH board AS ({MERGE_POSTINGS_SQL}), ", 1)
+
+# Compares all postings that share a three-word window.
+NEAR_DUPLICATE_POSTINGS_SQL = f"""WITH {ANALYSIS_CTE},
+w AS (SELECT url, list_filter(regexp_split_to_array(lower(concat_ws(' ', coalesce(title, ''), skills)), '\\s+'), lambda x: x <> '') AS ws FROM analysis),
+s AS (SELECT url, unnest(list_distinct(CASE WHEN len(ws) < 3 THEN [array_to_string(ws, ' ')]
+  ELSE list_transform(range(1, len(ws) - 1), lambda i: array_to_string(ws[i:i + 2], ' ')) END)) AS shingle FROM w),
+n AS (SELECT url, count(*) AS n FROM s GROUP BY url),
+c AS (SELECT a.url AS url_a, b.url AS url_b, count(*) AS common FROM s a JOIN s b ON a.shingle = b.shingle AND a.url < b.url GROUP BY ALL)
+SELECT url_a, url_b, common / (na.n + nb.n - common) AS similarity FROM c JOIN n na ON na.url = url_a JOIN n nb ON nb.url = url_b
+WHERE common / (na.n + nb.n - common) >= 0.8"""

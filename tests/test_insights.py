@@ -147,7 +147,7 @@ def test_near_duplicates_against_brute_force(spark, sf0001):
     got = {(r["url_a"], r["url_b"]): r["similarity"] for r in insights.near_duplicate_postings(spark, sf0001).collect()}
     for pair, sim in got.items():
         assert pair in want and sim == pytest.approx(want[pair])
-    assert len(got) >= 0.95 * len(want)
+    assert len(got) == len(want)
 
 
 def test_near_duplicates_made_up_rows(spark):
@@ -167,6 +167,21 @@ def test_near_duplicates_made_up_rows(spark):
     assert got == {("a", "b"): 1.0, ("a", "c"): round(5 / 6, 4), ("b", "c"): round(5 / 6, 4)}
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_no_similar_pair_is_missed_among_common_phrases(spark, threshold):
+    from hirelens.operators.neardup import near_duplicates
+
+    # Postings made up for the test: edited copies of few phrases, so that most shingles are common.
+    rng = np.random.default_rng(3)
+    phrases = [" ".join(f"w{i}{j}" for j in range(n)) for i, n in enumerate((4, 6, 9, 13))]
+    texts = [" ".join(str(p) for p in rng.choice(phrases, rng.integers(1, 4))).replace("w12", str(rng.choice(["w12", "x", "y z"]))) for _ in range(150)]
+    sets = {f"u{i:03}": _shingle_set(t) for i, t in enumerate(texts)}
+    similarity = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    df = spark.createDataFrame([(f"u{i:03}", t) for i, t in enumerate(texts)], "url string, t string")
+    got = {(r["url_a"], r["url_b"]): r["similarity"] for r in near_duplicates(df, F.col("t"), threshold).collect()}
+    assert got == pytest.approx({p: s for p, s in similarity.items() if s >= threshold})
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(999).select((F.col("id") * 7919 % 1009).alias("src"), ((F.col("id") + 1) * 7919 % 1009).alias("dst"))
     found = gr.connected_components(links)

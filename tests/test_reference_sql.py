@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirelens.plans import dashboard, dashboard_sql, feeds, feeds_sql, landing, landing_sql, streams
+from hirelens.plans import dashboard, dashboard_sql, feeds, feeds_sql, insights, landing, landing_sql, streams
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -31,7 +31,7 @@ CASES = [
 ] + [
     (landing, landing_sql, n)
     for n in ("queue_detail_links", "upsert_detail_batch", "link_fetch_history", "payload_quality", "page_age_at_listing")
-] + [(streams, landing_sql, n) for n in ("stream_daily_fetch_counts", "stream_late_arrivals", "posting_lifetimes")]
+] + [(insights, dashboard_sql, "near_duplicate_postings")] + [(streams, landing_sql, n) for n in ("stream_daily_fetch_counts", "stream_late_arrivals", "posting_lifetimes")]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
