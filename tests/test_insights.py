@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -182,6 +184,36 @@ def test_no_similar_pair_is_missed_among_common_phrases(spark, threshold):
     assert got == pytest.approx({p: s for p, s in similarity.items() if s >= threshold})
 
 
+def _shuffled_joins(df) -> list[str]:
+    """Shuffles in the plan of ``df`` whose input comes out of a join."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [re.search(r"[A-Za-z(*]", line).start() if re.search(r"[A-Za-z(*]", line) else 0 for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if re.search(r"\bExchange\b", line):
+            below = takewhile(lambda k: depth[k] > depth[i], range(i + 1, len(lines)))
+            found += [line for k in below if "Join" in lines[k]]
+    return found
+
+
+def test_near_duplicate_pairs_are_never_shuffled(spark, monkeypatch):
+    from hirelens.operators import neardup
+
+    # Postings made up for the test: many copies, and many different texts around one long common phrase.
+    phrase = " ".join(f"w{i}" for i in range(30))
+    texts = ["office clerk"] * 9 + ["senior office clerk wanted"] * 4 + [f"{phrase} x{i}" for i in range(12)] + [f"y{i % 5} {phrase}" for i in range(12)]
+    sets = {f"u{i:03}": _shingle_set(t) for i, t in enumerate(texts)}
+    want = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    # Small bounds, so that copies and common phrases are split over several rows and tasks.
+    monkeypatch.setattr(neardup, "COPIES", 2, raising=False)
+    monkeypatch.setattr(neardup, "CROWD", 3, raising=False)
+    found = neardup.near_duplicates(spark.createDataFrame([(f"u{i:03}", t) for i, t in enumerate(texts)], "url string, t string"), F.col("t"))
+    assert _shuffled_joins(found) == []
+    rows = found.collect()
+    assert len(rows) == len({(r["url_a"], r["url_b"]) for r in rows})
+    assert {(r["url_a"], r["url_b"]): r["similarity"] for r in rows} == pytest.approx({p: s for p, s in want.items() if s >= 0.8})
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(999).select((F.col("id") * 7919 % 1009).alias("src"), ((F.col("id") + 1) * 7919 % 1009).alias("dst"))
     found = gr.connected_components(links)
