@@ -63,20 +63,26 @@ def shared_key_components(nodes: DataFrame, key_sets: Sequence[Sequence[str]], l
     """Connected components of rows linked by equal values of any key set.
 
     ``nodes`` carries an orderable, unique ``label`` per row (its own id); rows
-    that share all columns of one key set are linked.  Every row is linked to
-    the least label of each of its groups, not to the group's other rows, so a
-    key shared by a third of all rows costs one link per row.  The result has
-    each row's least reachable label in ``component``.
+    that share all columns of one key set are linked.  Rows that share the
+    first key set are taken as one node each time, and only values of the other
+    key sets that occur in several such nodes become links.  So put the key set
+    first that most rows share.  The result has each row's least reachable
+    label in ``component`` and the component's number of rows in ``component_size``.
     """
-    nodes = stored(nodes, "nodes")
-    links = None
-    for keys in key_sets:
-        g = nodes.groupBy(*keys).agg(F.min(label).alias("dst"))
-        part = nodes.join(g, list(keys)).select(F.col(label).alias("src"), "dst").filter("src <> dst")
-        links = part if links is None else links.union(part)
+    first, *others = map(list, key_sets)
+    # Whole numbers stand for the rows: they are compared and hashed much faster than labels of any type.
+    nodes = stored(nodes.withColumn("_id", F.monotonically_increasing_id()), "nodes")
+    groups = nodes.groupBy(*first).agg(F.min("_id").alias("_group"))
+    placed = stored(nodes.join(groups, first, "left").withColumn("_group", F.coalesce("_group", "_id")).drop("_id"), "grouped-nodes")
+    links = placed.select(F.col("_group").alias("src"), F.col("_group").alias("dst")).limit(0)
+    for keys in others:
+        held = placed.groupBy(*keys).agg(F.min("_group").alias("dst"), F.max("_group").alias("_last")).filter("dst < _last")
+        links = links.union(placed.join(held, keys).filter("_group <> dst").select("_group", "dst"))
     found = connected_components(links)
-    return nodes.join(found, nodes[label] == found["node"], "left").drop("node").withColumn(
-        "component", F.coalesce("component", label))
+    placed = placed.join(found, placed["_group"] == found["node"], "left").withColumn(
+        "_group", F.coalesce(found["component"], "_group")).drop("node", "component")
+    named = placed.groupBy("_group").agg(F.min(label).alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return placed.join(named, "_group").drop("_group")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:

@@ -184,6 +184,17 @@ def test_no_similar_pair_is_missed_among_common_phrases(spark, threshold):
     assert got == pytest.approx({p: s for p, s in similarity.items() if s >= threshold})
 
 
+def test_rows_with_equal_keys_need_no_links(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(gr, "connected_components", lambda links, find=gr.connected_components: given.append(links.count()) or find(links))
+    # 300 rows under ten employers; only the last row's url joins two of these groups
+    rows = [(i, f"c{i % 10}", "u0" if i == 299 else f"u{i}") for i in range(300)] + [(300, None, None), (301, None, None)]
+    df = spark.createDataFrame(rows, "label long, company string, url string")
+    got = {r["label"]: (r["component"], r["component_size"]) for r in gr.shared_key_components(df, [["company"], ["url"]]).collect()}
+    assert given == [1]
+    assert got == {i: (0, 60) if i % 10 in (0, 9) else (i % 10, 30) for i in range(300)} | {300: (300, 1), 301: (301, 1)}
+
+
 def _shuffled_joins(df) -> list[str]:
     """Shuffles in the plan of ``df`` whose input comes out of a join."""
     lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
