@@ -164,3 +164,23 @@ def test_broken_rss_is_counted(spark):
     bodies = ["<rss><channel><item>", "no xml", "", good]
     r = X.unparsable(payloads(spark, [(i, "rss", "rss", "u", b) for i, b in enumerate(bodies)])).collect()[0]
     assert (r["unparsable"], r["payloads"]) == (3, 4)
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark, monkeypatch):
+    most = spark.sparkContext.accumulator(0)
+    parse = X._cards
+
+    def watched(pages):
+        def seen():
+            for batch in pages:
+                most.add(len(batch) > 64)
+                yield batch
+        yield from parse(seen())
+
+    monkeypatch.setattr(X, "_cards", watched)
+    # Made-up listing pages, all in one partition.
+    card = '<div class="vacancy-card"><div class="vacancy-card__title"><a href="/v/{}">Go developer</a></div></div>'
+    pages = payloads(spark, [(i, "card", "cards", "u", card.format(i)) for i in range(1500)]).coalesce(1)
+    monkeypatch.setattr(X, "spread", lambda df: df)
+    assert X.extract_cards(pages).count() == 1500
+    assert most.value == 0
