@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import ahocorasick
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -22,8 +24,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from hirelens.llm.arrow import map_texts
 
 MARK = "▁"
-#: Marks for spaces with the word that follows: no piece reaches across two of these.
-UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Spaces with the word that follows: no piece reaches across two of these.
+UNITS = re.compile(" +[^ ]*")
 #: Distinct words and piece pairs a task remembers before it starts afresh; bounds memory, never results.
 REMEMBERED = 300_000
 #: What a character outside the vocabulary costs beyond the lowest piece score, as the library sets it.
@@ -32,8 +34,22 @@ UNKNOWN_PENALTY = 10.0
 UNKNOWN_TEXT, UNKNOWN_BYTE = " ⁇ ".encode(), b"\xff"
 
 
+class Neighbours(dict):
+    """Whether a piece may follow the one before it, by (before, piece), as ``fits`` tells."""
+
+    def __init__(self, fits: Callable[[str, str], bool]):
+        super().__init__()
+        self.fits = fits
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = found = self.fits(*pair)
+        return found
+
+
 class PieceCodec(dict):
-    """Encoder and decoder of one merge-ranked vocabulary; as a dict, the ids of each unit of text."""
+    """Encoder and decoder of one merge-ranked vocabulary; as a dict, the packed ids of each word and the space before it."""
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -56,15 +72,15 @@ class PieceCodec(dict):
         self.unknown = re.compile("([^" + "".join(map(re.escape, self.letters)) + "])")
         #: The two halves that each piece's last merge joins.
         self.halves: dict[str, tuple[str, str]] = {}
-        self.beside: dict[tuple[str, str], bool] = {}
+        self.beside = Neighbours(self.fits)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """All pieces that their own merges lead to, each with its length."""
+        """All pieces of several characters that their own merges lead to."""
         found = ahocorasick.Automaton()
         for piece in self.rank:
-            if len(piece) == 1 or self._merges_to_itself(piece):
-                found.add_word(piece, (len(piece), piece))
+            if len(piece) > 1 and self._merges_to_itself(piece):
+                found.add_word(piece, piece)
         found.make_automaton()
         return found
 
@@ -105,7 +121,8 @@ class PieceCodec(dict):
             else:  # of two equal merges the left one comes first, here the one across the border
                 limit, right = b + 0.5, self.halves[right][0]
 
-    def __missing__(self, unit: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
+        unit = MARK + word.replace(" ", MARK)
         if self.letters.issuperset(unit):
             ids = self._best_pieces(unit)
         else:
@@ -114,31 +131,21 @@ class PieceCodec(dict):
                 ids += [self.byte_ids[b] for b in part.encode("utf-8")] if k % 2 else self._best_pieces(part)
         if len(self) >= REMEMBERED:
             self.clear()
-        self[unit] = ids
-        return ids
+        self[word] = packed = array("i", ids).tobytes()
+        return packed
 
     def _best_pieces(self, unit: str) -> list[int]:
-        last = [""] * (len(unit) + 1)  # the best piece that ends at each position
-        beside = self.beside
-        for end, (size, piece) in self.automaton.iter(unit):
-            end += 1
-            if last[end]:
-                continue
-            if size == end:
-                last[end] = piece
-                continue
-            before = last[end - size]
-            fits = beside.get((before, piece))
-            if fits is None:
-                if len(beside) >= REMEMBERED:
-                    beside.clear()
-                fits = beside[before, piece] = self.fits(before, piece)
-            if fits:
-                last[end] = piece
+        last = ["", *unit]  # the best piece that ends at each position: its character alone, unless a longer one fits
+        beside, id_of, done = self.beside, self.id_of, -1
+        for end, piece in self.automaton.iter(unit):
+            if end != done:
+                before = last[end + 1 - len(piece)]
+                if not before or beside[before, piece]:
+                    last[end + 1], done = piece, end
         ids, at = [], len(unit)
         while at:
             piece = last[at]
-            ids.append(self.id_of[piece])
+            ids.append(id_of[piece])
             at -= len(piece)
         ids.reverse()
         return ids
@@ -146,10 +153,11 @@ class PieceCodec(dict):
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        out: list[int] = []
-        for ids in map(self.__getitem__, UNITS.findall(MARK + text.replace(" ", MARK))):
-            out += ids
-        return out
+        text = text.replace(MARK, " ")
+        words = text.split(" ")
+        if "" in words:  # several spaces in a row, or some at an end
+            words = [unit[1:] for unit in UNITS.findall(" " + text)]
+        return memoryview(b"".join(map(self.__getitem__, words))).cast("i").tolist()
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -255,9 +263,12 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
         codec = codec_of(shared.value)
 
         def apply(texts):
-            texts = [t or "" for t in texts]
-            ids = [codec.encode(t) for t in texts]
-            return ids, list(map(len, ids)), [codec.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+            kept, same = [], []
+            for text in texts:
+                ids = codec.encode(text or "")
+                same.append(codec.decode(ids) == (text or ""))
+                kept.append(np.array(ids, np.int32))  # a batch holds many ids: four bytes each
+            return kept, list(map(len, kept)), same
 
         return apply
 

@@ -93,6 +93,14 @@ def test_pieces_equal_the_library_and_decode_back(codec, text):
     assert own.decode(ids) == text.replace(pieces.MARK, " ")
 
 
+def test_only_pieces_of_several_characters_are_checked_against_the_one_before(codec):
+    library, own = codec
+    own.clear(), own.beside.clear()
+    text = "Flour mills  ground rye,\nbarley and unhusked oats through the wintertime. "
+    assert own.encode(text) == library.encode(text)
+    assert own.beside and all(len(piece) > 1 for _, piece in own.beside)
+
+
 def scored_model(scores: dict[str, float], byte_pieces: bool, **rules) -> bytes:
     """A small unigram vocabulary made up for the test."""
     model = model_format.ModelProto()
