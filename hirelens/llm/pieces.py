@@ -191,7 +191,8 @@ class ScoredPieceCodec:
             self.bytes_of.append({kind.CONTROL: b"", kind.UNKNOWN: UNKNOWN_BYTE}.get(p.type, p.piece.replace(MARK, " ").encode("utf-8")))
             if p.type in (kind.NORMAL, kind.USER_DEFINED):
                 given = p.type == kind.USER_DEFINED
-                score = len(p.piece.encode("utf-8")) * max(normal) - 0.1 if given else p.score
+                # as the library scores given symbols: by their bytes alone
+                score = 0.1 * len(p.piece.encode("utf-8")) - 0.1 if given else p.score
                 self.automaton.add_word(p.piece, (len(p.piece), score, i))
                 used.update(p.piece)
                 if len(p.piece) == 1:

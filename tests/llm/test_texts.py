@@ -134,6 +134,14 @@ def test_scored_pieces_equal_the_library(scores, texts, repeat, byte_pieces, squ
         assert own.decode(ids) == library.decode(ids)
 
 
+@pytest.mark.parametrize("score, wins", [(-1.0, True), (0.15, True), (0.25, False), (2.0, False)])
+def test_a_given_symbol_is_scored_by_its_bytes(score, wins):
+    model = scored_model({"c": -2.0, "b½": -1.0, "ab": score}, False, add_dummy_prefix=False)
+    ids = pieces.codec_of(model).encode("ab½c")
+    assert ids == sentencepiece.SentencePieceProcessor(model_proto=model).encode("ab½c")
+    assert ids == ([0, 4, 3] if wins else [5, 0, 3])
+
+
 def test_a_scored_vocabulary_encodes_a_table(spark, scratch):
     path = f"{scratch}/small.model"
     with open(path, "wb") as f:
